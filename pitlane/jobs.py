@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
-from pitlane.plans import presentation, seasons
+from pitlane.plans import circuits as circuits_plan
+from pitlane.plans import laps, pits, presentation, quality, seasons
+from pitlane.plans import qualifying as qualifying_plan
+from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir
-from pitlane.sources.readers import read_parquet
+from pitlane.sources.readers import read_parquet, read_raw
 from pitlane.sources.schemas import PRESENTATION_SCHEMAS
 from pitlane.sources.writers import write_parquet
 
@@ -234,3 +237,250 @@ def driver_team_spells(spark: SparkSession, raw_dir: str, raw_format: str | None
 def teammate_head_to_head(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Per season and team, how often each team-mate finished ahead of the other."""
     return seasons.teammate_head_to_head(entries_frame(spark, raw_dir, raw_format))
+
+
+# ---------------------------------------------------------------- race-level results
+
+
+def pole_to_win_conversion(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Per season, races won from pole."""
+    return races_plan.pole_to_win_conversion(entries_frame(spark, raw_dir, raw_format))
+
+
+def positions_gained(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Places gained from grid to finish per classified entry."""
+    return races_plan.positions_gained(entries_frame(spark, raw_dir, raw_format))
+
+
+def retirement_rate_by_constructor(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Share of each team's entries per season that were not classified."""
+    return races_plan.retirement_rate_by_constructor(entries_frame(spark, raw_dir, raw_format))
+
+
+def hat_tricks(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Pole, win and fastest lap in one race."""
+    return races_plan.hat_tricks(entries_frame(spark, raw_dir, raw_format))
+
+
+def grid_finish_correlation(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Per season, correlation of grid slot and finishing place."""
+    return races_plan.grid_finish_correlation(entries_frame(spark, raw_dir, raw_format))
+
+
+def winner_margin_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Race-time gap between winner and runner-up."""
+    return races_plan.winner_margin_per_race(entries_frame(spark, raw_dir, raw_format))
+
+
+def entries_missing_lap_data(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Per season, entries that ran laps but have no lap in the timing feed."""
+    return races_plan.entries_missing_lap_data(
+        entries_frame(spark, raw_dir, raw_format), processed(spark, raw_dir, "lap_times", raw_format)
+    )
+
+
+def pit_strategy_outcome(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Per season and number of stops, how entries fared."""
+    return races_plan.pit_strategy_outcome(
+        entries_frame(spark, raw_dir, raw_format), processed(spark, raw_dir, "pit_stops", raw_format)
+    )
+
+
+def driver_circuit_record(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Each driver's starts, wins and best finish per circuit."""
+    return races_plan.driver_circuit_record(entries_frame(spark, raw_dir, raw_format))
+
+
+def wins_nationality_cube(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Wins by driver and team nationality with subtotals and a grand total."""
+    return races_plan.wins_nationality_cube(
+        entries_frame(spark, raw_dir, raw_format),
+        processed(spark, raw_dir, "drivers", raw_format),
+        processed(spark, raw_dir, "constructors", raw_format),
+    )
+
+
+def approx_distinct_drivers_per_year(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Per season, an estimate of distinct drivers and the exact entry count."""
+    return races_plan.approx_distinct_drivers_per_year(entries_frame(spark, raw_dir, raw_format))
+
+
+# ---------------------------------------------------------------- circuits and calendar
+
+
+def circuit_summary(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Races, seasons and distinct winners of every circuit."""
+    return circuits_plan.circuit_summary(
+        processed(spark, raw_dir, "circuits", raw_format),
+        processed(spark, raw_dir, "races", raw_format),
+        processed(spark, raw_dir, "results", raw_format),
+    )
+
+
+def races_by_country_rollup(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Race counts per circuit, per country and overall."""
+    return circuits_plan.races_by_country_rollup(
+        processed(spark, raw_dir, "races", raw_format), processed(spark, raw_dir, "circuits", raw_format)
+    )
+
+
+def season_calendar(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Every season's races with circuit, country and parsed start."""
+    return circuits_plan.season_calendar(
+        processed(spark, raw_dir, "races", raw_format), processed(spark, raw_dir, "circuits", raw_format)
+    )
+
+
+def circuit_lap_records(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Fastest lap ever timed at each circuit."""
+    return circuits_plan.circuit_lap_records(
+        processed(spark, raw_dir, "lap_times", raw_format),
+        processed(spark, raw_dir, "races", raw_format),
+        processed(spark, raw_dir, "circuits", raw_format),
+    )
+
+
+def approx_lap_time_quantiles_per_circuit(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile lap times per circuit."""
+    return circuits_plan.approx_lap_time_quantiles_per_circuit(
+        processed(spark, raw_dir, "lap_times", raw_format), processed(spark, raw_dir, "races", raw_format)
+    )
+
+
+# ---------------------------------------------------------------- lap feed and pit stops
+
+
+def fastest_lap_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Fastest timed lap of every race, ties included."""
+    return laps.fastest_lap_per_race(processed(spark, raw_dir, "lap_times", raw_format))
+
+
+def lap_time_stats_per_entry(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Lap count, best, mean, median and spread per car and race."""
+    return laps.lap_time_stats_per_entry(processed(spark, raw_dir, "lap_times", raw_format))
+
+
+def laps_led(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Laps each driver led in each race."""
+    return laps.laps_led(processed(spark, raw_dir, "lap_times", raw_format))
+
+
+def overtakes_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Lap-to-lap position gains per race."""
+    return laps.overtakes_per_race(processed(spark, raw_dir, "lap_times", raw_format))
+
+
+def gap_to_leader_per_lap(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Cumulative race time and gap to the leader at every lap."""
+    return laps.gap_to_leader_per_lap(processed(spark, raw_dir, "lap_times", raw_format))
+
+
+def lap_time_outliers(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Laps far from the same car's typical lap in that race."""
+    return laps.lap_time_outliers(processed(spark, raw_dir, "lap_times", raw_format))
+
+
+def constructor_pace_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Median lap time of each team in each race, ranked."""
+    return laps.constructor_pace_per_race(
+        processed(spark, raw_dir, "lap_times", raw_format), processed(spark, raw_dir, "results", raw_format)
+    )
+
+
+def stint_summary(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Stints between pit stops and their pace."""
+    return laps.stint_summary(
+        processed(spark, raw_dir, "lap_times", raw_format), processed(spark, raw_dir, "pit_stops", raw_format)
+    )
+
+
+def position_at_pit_stop(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Position on the pit lap and the lap after."""
+    return laps.position_at_pit_stop(
+        processed(spark, raw_dir, "pit_stops", raw_format), processed(spark, raw_dir, "lap_times", raw_format)
+    )
+
+
+def pit_stop_summary_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Per race: stops, cars, mean and fastest stop."""
+    return pits.pit_stop_summary_per_race(processed(spark, raw_dir, "pit_stops", raw_format))
+
+
+def simultaneous_pit_stops(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Pairs of cars that pitted within ten seconds of each other."""
+    return pits.simultaneous_pit_stops(processed(spark, raw_dir, "pit_stops", raw_format))
+
+
+# ---------------------------------------------------------------- qualifying
+
+
+def _qualifying_text(spark: SparkSession, raw_dir: str, raw_format: str | None) -> DataFrame:
+    ds = ingest_plan.DATASETS["qualifying"]
+    fmt = raw_format or ds.raw_format
+    rel = "qualifying.parquet" if fmt == "parquet" and fmt != ds.raw_format else ds.raw_path
+    return read_raw(spark, f"{raw_dir.rstrip('/')}/{rel}", fmt, qualifying_plan.QUALIFYING_TEXT)
+
+
+def qualifying_session_times(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Session times in ms and each entry's best."""
+    return qualifying_plan.qualifying_session_times(_qualifying_text(spark, raw_dir, raw_format))
+
+
+def qualifying_gap_to_pole(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Each qualifier's gap to the race's pole time."""
+    return qualifying_plan.qualifying_gap_to_pole(qualifying_session_times(spark, raw_dir, raw_format))
+
+
+def qualifying_vs_finish(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Qualifying place against finishing place."""
+    return qualifying_plan.qualifying_vs_finish(
+        entries_frame(spark, raw_dir, raw_format), processed(spark, raw_dir, "qualifying", raw_format)
+    )
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _raw_tables(spark: SparkSession, raw_dir: str, raw_format: str | None, names=quality.RAW_TABLES) -> dict:
+    return {n: raw(spark, raw_dir, n, raw_format) for n in names}
+
+
+def _delivered_tables(spark: SparkSession, raw_dir: str, raw_format: str | None) -> dict:
+    """Raw tables exactly as delivered; qualifying keeps its session times as text."""
+    tables = _raw_tables(spark, raw_dir, raw_format)
+    tables["qualifying"] = _qualifying_text(spark, raw_dir, raw_format)
+    return tables
+
+
+def validate_raw_results(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Quarantine failing raw results with reasons; store quarantine and validated tables.
+
+    Returns the quarantine table as stored.
+    """
+    t = _raw_tables(spark, raw_dir, raw_format, ("results", "races", "drivers", "constructors"))
+    quarantine, validated = quality.validate_raw_results(t["results"], t["races"], t["drivers"], t["constructors"])
+    root = new_run_dir(spark, "validate-results")
+    write_parquet(quarantine, f"{root}/quarantine/results")
+    write_parquet(validated, f"{root}/validated/results")
+    return read_parquet(spark, f"{root}/quarantine/results").select(*quarantine.columns)
+
+
+def referential_integrity_report(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Orphan rows and ids of every reference column."""
+    return quality.referential_integrity_report(_raw_tables(spark, raw_dir, raw_format))
+
+
+def repeated_rows_report(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Repeated rows and keys of every raw table."""
+    return quality.repeated_rows_report(_delivered_tables(spark, raw_dir, raw_format))
+
+
+def inactive_drivers(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Drivers on file without any result."""
+    t = _raw_tables(spark, raw_dir, raw_format, ("drivers", "results"))
+    return quality.inactive_drivers(t["drivers"], t["results"])
+
+
+def namesake_drivers(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Driver ids sharing one normalised full name."""
+    return quality.namesake_drivers(raw(spark, raw_dir, "drivers", raw_format))
