@@ -19,6 +19,7 @@ from pitlane.plans import laps, pits, presentation, quality, seasons
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir
+from pitlane.streaming import jobs as stream_jobs
 from pitlane.sources.readers import read_parquet, read_raw
 from pitlane.sources.schemas import PRESENTATION_SCHEMAS
 from pitlane.sources.writers import write_parquet
@@ -484,3 +485,45 @@ def inactive_drivers(spark: SparkSession, raw_dir: str, raw_format: str | None =
 def namesake_drivers(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Driver ids sharing one normalised full name."""
     return quality.namesake_drivers(raw(spark, raw_dir, "drivers", raw_format))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_out(spark: SparkSession, label: str) -> str:
+    return new_run_dir(spark, label)
+
+
+def live_race_leaderboard(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Stream lap times; keep each car's latest lap and position per race."""
+    return stream_jobs.live_race_leaderboard(
+        spark, stream_jobs.source_for("lap_times", raw_dir, raw_format), _stream_out(spark, "live-leaderboard")
+    )
+
+
+def stream_fastest_lap_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Stream lap times; keep each race's fastest lap so far."""
+    return stream_jobs.fastest_lap_per_race(
+        spark, stream_jobs.source_for("lap_times", raw_dir, raw_format), _stream_out(spark, "stream-fastest-lap")
+    )
+
+
+def stream_pit_stops_by_window(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Stream pit stops; count stops and cars per race and fifteen-minute window."""
+    return stream_jobs.pit_stops_by_window(
+        spark, stream_jobs.source_for("pit_stops", raw_dir, raw_format), _stream_out(spark, "stream-pit-windows")
+    )
+
+
+def stream_laps_with_lateness_limit(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Stream lap times; per-race aggregates that drop rows too late for the race's progress."""
+    return stream_jobs.laps_with_lateness_limit(
+        spark, stream_jobs.source_for("lap_times", raw_dir, raw_format), _stream_out(spark, "stream-lateness")
+    )
+
+
+def stream_lap_times_ingest(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Stream lap times into processed lap_times, exactly once across restarts."""
+    return stream_jobs.lap_times_ingest(
+        spark, stream_jobs.source_for("lap_times", raw_dir, raw_format), _stream_out(spark, "stream-lap-ingest")
+    )
