@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
 from pitlane.plans import circuits as circuits_plan
-from pitlane.plans import laps, pits, presentation, quality, seasons
+from pitlane.plans import laps, pits, presentation, quality, ratings, seasons
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir
@@ -527,3 +527,21 @@ def stream_lap_times_ingest(spark: SparkSession, raw_dir: str, raw_format: str |
     return stream_jobs.lap_times_ingest(
         spark, stream_jobs.source_for("lap_times", raw_dir, raw_format), _stream_out(spark, "stream-lap-ingest")
     )
+
+
+# ---------------------------------------------------------------- ratings and networks
+
+
+def driver_elo_ratings(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Elo ratings after replaying every race in date order."""
+    return ratings.driver_elo_ratings(entries_frame(spark, raw_dir, raw_format))
+
+
+def driver_pagerank(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """PageRank of drivers over the finished-ahead graph."""
+    return ratings.driver_pagerank(entries_frame(spark, raw_dir, raw_format))
+
+
+def teammate_network_components(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Connected components of the team-mate graph."""
+    return ratings.teammate_network_components(entries_frame(spark, raw_dir, raw_format))

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: shaping, joins, ranking, row expansion and graphs."""

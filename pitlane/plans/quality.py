@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pitlane.operators.expand import expand_counts
+from pitlane.session import ship_package
 
 # Failure reasons of a raw results row, in output (sorted) order.
 REASONS = ("null_points", "repeat", "unknown_constructor", "unknown_driver", "unknown_race")
@@ -211,6 +212,7 @@ def namesake_drivers(drivers: DataFrame) -> DataFrame:
     """Groups of different driver ids sharing one full name, ignoring case, blanks at the
     ends and Unicode form.
     """
+    ship_package(drivers.sparkSession)
     named = drivers.where(F.col("name.forename").isNotNull() & F.col("name.surname").isNotNull()).select(
         F.col("driverId").alias("driver_id"),
         F.lower(

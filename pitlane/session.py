@@ -75,3 +75,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/pitlane-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``pitlane`` importable in the Python workers of this application.
+
+    Jobs with pandas UDFs run library functions on executors. When the package is not
+    installed there, it is zipped once per application and distributed with
+    ``addPyFile``, as ``spark-submit --py-files`` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    import pitlane
+
+    package_dir = os.path.dirname(os.path.abspath(pitlane.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="pitlane-lib-"), "pitlane.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

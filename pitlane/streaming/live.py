@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from pitlane.functions import clock_seconds, seconds_to_clock
 from pitlane.plans.ingest import standardise
+from pitlane.session import ship_package
 
 PLACEHOLDER_DRIVER = 1
 # Pit stops are counted in windows of this many seconds of the time of day.
@@ -152,6 +153,7 @@ def laps_with_lateness_limit(laps: DataFrame, limit: int = LATENESS_LAPS, cars:
     index). Each race keeps one small state record: its progress, the lap counts above it
     and the running aggregates.
     """
+    ship_package(laps.sparkSession)
     with_arrival = laps.select(
         "raceId",
         "lap",
