@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
 from pitlane.plans import circuits as circuits_plan
-from pitlane.plans import laps, pits, presentation, quality, ratings, seasons
+from pitlane.plans import laps, models, pits, presentation, quality, ratings, refresh, seasons
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
-from pitlane.session import new_run_dir
+from pitlane.session import new_run_dir, ship_package
 from pitlane.streaming import jobs as stream_jobs
 from pitlane.sources.readers import read_parquet, read_raw
 from pitlane.sources.schemas import PRESENTATION_SCHEMAS
@@ -545,3 +545,51 @@ def driver_pagerank(spark: SparkSession, raw_dir: str, raw_format: str | None =
 def teammate_network_components(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Connected components of the team-mate graph."""
     return ratings.teammate_network_components(entries_frame(spark, raw_dir, raw_format))
+
+
+def standings_after_each_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Championship place of every driver after each race they entered."""
+    return seasons.standings_after_each_race(cumulative_points_by_round(spark, raw_dir, raw_format))
+
+
+def title_clinch_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """The race after which each season's champion could no longer be caught."""
+    return seasons.title_clinch_race(entries_frame(spark, raw_dir, raw_format))
+
+
+# ---------------------------------------------------------------- models
+
+
+def points_finish_model(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Probability of a points finish for entries from 2015 on, trained on earlier seasons."""
+    ship_package(spark)
+    return models.points_finish_model(
+        entries_frame(spark, raw_dir, raw_format), processed(spark, raw_dir, "qualifying", raw_format)
+    )
+
+
+def lap_time_forecast(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Forecast of every lap from lap 6 of races from 2020 on."""
+    return models.lap_time_forecast(
+        processed(spark, raw_dir, "lap_times", raw_format), processed(spark, raw_dir, "races", raw_format)
+    )
+
+
+# ---------------------------------------------------------------- refresh and upsert
+
+
+def full_refresh_run(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Rebuild every processed and presentation table into a fresh pair of zones.
+
+    Returns the rows written per table.
+    """
+    root = new_run_dir(spark, "full-refresh")
+    return refresh.full_refresh(spark, raw_dir, f"{root}/processed", f"{root}/presentation", raw_format=raw_format)
+
+
+def merge_results_upsert(
+    spark: SparkSession, raw_dir: str, table_root: str, raw_format: str | None = RAW_FORMAT
+) -> DataFrame:
+    """Upsert the raw results delivery in ``raw_dir`` into the versioned processed results
+    table at ``table_root``; returns the table after the merge."""
+    return refresh.merge_results_into(spark, table_root, raw(spark, raw_dir, "results", raw_format))

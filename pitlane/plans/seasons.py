@@ -7,11 +7,15 @@ aggregation, over one row per competitor and season.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from pitlane.operators.ranking import order_desc, rank_within, top_ranked
 from pitlane.plans.entries import DRIVER_NAMES_SQL, ENTRIES_SQL
+from pitlane.session import ship_package
 
 
 
@@ -504,3 +508,167 @@ SELECT a.race_year, a.constructorId AS constructor_id, a.driverId AS driver_a, b
 FROM cars a JOIN cars b ON a.raceId = b.raceId AND a.constructorId = b.constructorId AND a.driverId < b.driverId
 GROUP BY a.race_year, a.constructorId, a.driverId, b.driverId
 """
+
+
+STANDING_OUTPUT = StructType(
+    [
+        StructField("race_year", IntegerType()),
+        StructField("race_id", LongType()),
+        StructField("driver_id", LongType()),
+        StructField("cumulative_points", DoubleType()),
+        StructField("standing", IntegerType()),
+    ]
+)
+
+
+def _season_standings(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Standings after every race of one season from its running totals.
+
+    A driver's total holds from their race until their next race; the standing of a row
+    is 1 + the number of other totals in force at that race that are greater. A sweep in
+    season order keeps the totals in force in a Fenwick tree over value ranks, so each row
+    costs O(log n) instead of a comparison with every other driver.
+    """
+    pdf = pdf.sort_values(["t", "driver_id"], kind="stable").reset_index(drop=True)
+    values = np.unique(pdf["cumulative_points"].to_numpy(dtype="float64"))
+    rank = np.searchsorted(values, pdf["cumulative_points"].to_numpy(dtype="float64"))
+    tree = np.zeros(len(values) + 1, dtype=np.int64)
+
+    def add(i: int, delta: int) -> None:
+        i += 1
+        while i < len(tree):
+            tree[i] += delta
+            i += i & -i
+
+    def count_upto(i: int) -> int:
+        i += 1
+        total = 0
+        while i > 0:
+            total += tree[i]
+            i -= i & -i
+        return int(total)
+
+    current: dict[int, int] = {}
+    active = 0
+    standing = np.zeros(len(pdf), dtype=np.int64)
+    ts = pdf["t"].to_numpy()
+    drivers = pdf["driver_id"].to_numpy()
+    start = 0
+    while start < len(pdf):
+        end = start
+        while end < len(pdf) and ts[end] == ts[start]:
+            end += 1
+        for i in range(start, end):
+            d = int(drivers[i])
+            if d in current:
+                add(current[d], -1)
+                active -= 1
+            current[d] = int(rank[i])
+            add(current[d], 1)
+            active += 1
+        for i in range(start, end):
+            standing[i] = 1 + active - count_upto(int(rank[i]))
+        start = end
+    out = pdf[["race_year", "race_id", "driver_id", "cumulative_points"]].copy()
+    out["standing"] = standing.astype("int32")
+    return out
+
+
+def standings_after_each_race(cumulative: DataFrame) -> DataFrame:
+    """Championship place of each driver after every race they entered.
+
+    ``cumulative`` is ``cumulative_points_by_round`` output. Seasons are independent, so
+    each season is swept in its own task (see ``_season_standings``).
+    """
+    ship_package(cumulative.sparkSession)
+    order = Window.partitionBy("race_year").orderBy(F.col("race_date").asc_nulls_last(), F.col("race_id"))
+    races = cumulative.select("race_year", "race_id", "race_date").distinct().withColumn("t", F.dense_rank().over(order))
+    keyed = cumulative.join(races.select("race_id", "t"), "race_id").select(
+        "race_year", "race_id", "driver_id", "cumulative_points", "t"
+    )
+    return keyed.groupBy("race_year").applyInPandas(_season_standings, STANDING_OUTPUT)
+
+
+_STANDINGS_TAIL = """
+), ordered AS (
+    SELECT c.*, dense_rank() OVER (PARTITION BY race_year ORDER BY race_date ASC NULLS LAST, race_id) AS t FROM cum c
+), totals_at AS (
+    SELECT q.race_year, q.race_id, q.driver_id, q.cumulative_points, q.t,
+           (SELECT count(*) FROM (
+                SELECT o.driver_id, arg_max(o.cumulative_points, o.t) AS total
+                FROM ordered o WHERE o.race_year = q.race_year AND o.t <= q.t GROUP BY o.driver_id
+            ) s WHERE s.total > q.cumulative_points) AS ahead
+    FROM ordered q
+)
+SELECT race_year, race_id, driver_id, cumulative_points, CAST(1 + ahead AS INTEGER) AS standing FROM totals_at
+"""
+
+STANDINGS_AFTER_EACH_RACE_SQL = (
+    CUMULATIVE_POINTS_BY_ROUND_SQL.replace("\nSELECT race_year, race_id, race_date, driver_id, points,", "\n, cum AS (\nSELECT race_year, race_id, race_date, driver_id, points,", 1).rstrip()
+    + _STANDINGS_TAIL
+)
+
+
+def title_clinch_race(entries: DataFrame) -> DataFrame:
+    """The race after which each season's champion could no longer be caught.
+
+    Champions are the rank-1 rows of ``driver_standings_by_id``. After race R (season
+    order), a rival's total is at most the best total any other driver has reached by R
+    (totals never fall), and the most they can still add is the sum, over the season's
+    later races, of the most points any single entry scored in that race. The title is
+    clinched at the first R where the champion's total exceeds that bound; a champion tied
+    at the end never clinches (NULL race). All steps are aggregations over per-race rows
+    plus running windows over a season's races.
+    """
+    cum = cumulative_points_by_round(entries)
+    races = entries.groupBy("race_year", "race_id", "race_date").agg(F.max(points_or_zero()).alias("race_max"))
+    season = Window.partitionBy("race_year").orderBy(F.col("race_date").asc_nulls_last(), F.col("race_id"))
+    races = races.select(
+        "race_year",
+        "race_id",
+        "race_date",
+        F.row_number().over(season).alias("t"),
+        F.coalesce(
+            F.sum("race_max").over(season.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)
+        ).alias("still_available"),
+        F.count(F.lit(1)).over(season.rowsBetween(1, Window.unboundedFollowing)).alias("races_remaining"),
+    )
+    champions = driver_standings_by_id(entries).where(F.col("rank") == 1).select(
+        "race_year", F.col("driver_id").alias("champion_id"), F.col("total_points").alias("champion_points")
+    )
+    per_race = cum.join(races.select("race_id", "t"), "race_id").join(champions, "race_year")
+    best = per_race.groupBy("race_year", "champion_id", "t").agg(
+        F.max(F.when(F.col("driver_id") != F.col("champion_id"), F.col("cumulative_points"))).alias("rival_best"),
+        F.max(F.when(F.col("driver_id") == F.col("champion_id"), F.col("cumulative_points"))).alias("champ_total"),
+    )
+    running = Window.partitionBy("race_year", "champion_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = (
+        races.join(champions, "race_year")
+        .join(best, ["race_year", "champion_id", "t"], "left")
+        .select(
+            "race_year",
+            "champion_id",
+            "champion_points",
+            "race_id",
+            "race_date",
+            "t",
+            "still_available",
+            "races_remaining",
+            F.coalesce(F.max("champ_total").over(running), F.lit(0.0)).alias("champ_so_far"),
+            F.coalesce(F.max("rival_best").over(running), F.lit(0.0)).alias("rival_so_far"),
+        )
+    )
+    clinched = timeline.where(F.col("champ_so_far") > F.col("rival_so_far") + F.col("still_available"))
+    first = clinched.groupBy("race_year", "champion_id").agg(
+        F.min_by(F.struct("race_id", "race_date", "t", "races_remaining", (F.col("champ_so_far") - F.col("rival_so_far")).alias("lead")), F.col("t")).alias("c")
+    )
+    return champions.join(first, ["race_year", "champion_id"], "left").select(
+        "race_year",
+        F.col("champion_id").alias("driver_id"),
+        "champion_points",
+        F.col("c.race_id").alias("clinch_race_id"),
+        F.col("c.race_date").alias("clinch_race_date"),
+        F.col("c.t").cast("int").alias("clinch_race_number"),
+        F.col("c.races_remaining").alias("races_remaining"),
+        F.col("c.lead").alias("lead_points"),
+    )
