@@ -146,14 +146,16 @@ def points_finish_model(
 ) -> DataFrame:
     """Probability that an entry finishes in the points, for every entry from
     ``first_scored_year`` on, from a logistic regression trained on earlier seasons."""
-    feats = points_features(entries, qualifying)
+    # The feature plan (several windows) is computed once: the scaler, every optimiser
+    # pass and the scoring read the checkpointed rows.
+    feats = points_features(entries, qualifying).checkpoint()
     train = feats.where((F.col("race_year") < first_scored_year) & F.col("label").isNotNull())
     scored = feats.where(F.col("race_year") >= first_scored_year)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(POINTS_FEATURES), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     ).fit(train)
     return model.transform(scored).select(
@@ -170,10 +172,11 @@ def _middle(values: Column) -> Column:
 
 
 def lap_pace(lap_times: DataFrame, races: DataFrame) -> DataFrame:
-    """Per timed car lap: the rolling median of the car's previous five laps, the car's
-    median of all earlier laps, and the field's pace ratio on the previous lap."""
+    """Per timed car lap of the given races: the rolling median of the car's previous five
+    laps, the car's mean of all earlier laps, and the field's pace ratio on the previous
+    lap. Laps are restricted to the races first, so windows run only over those races."""
     laps = (
-        distinct_laps(lap_times)
+        distinct_laps(lap_times.join(races.select("race_id"), "race_id", "left_semi"))
         .where(F.col("milliseconds").isNotNull())
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.avg("milliseconds").alias("ms"))
@@ -218,10 +221,11 @@ def lap_time_forecast(
     earlier seasons, in one pass that scores every candidate weight by mean absolute error;
     weight 0 is the plain rolling median, so the chosen weight never does worse on them.
     """
-    paced = lap_pace(lap_times, races).where(F.col("lap") >= first_lap)
-    train = paced.where((F.col("race_year") < first_year) & F.col("baseline").isNotNull())
+    earlier = races.where(F.col("race_year") < first_year)
+    later = races.where(F.col("race_year") >= first_year)
+    train = lap_pace(lap_times, earlier).where((F.col("lap") >= first_lap) & F.col("baseline").isNotNull())
     errors = train.agg(*[F.avg(F.abs(F.col("ms") - _forecast(w))).alias(f"w{i}") for i, w in enumerate(PACE_WEIGHTS)]).first()
     scored = [(errors[f"w{i}"], w) for i, w in enumerate(PACE_WEIGHTS) if errors[f"w{i}"] is not None]
     weight = min(scored)[1] if scored else 0.0
-    targets = paced.where(F.col("race_year") >= first_year)
+    targets = lap_pace(lap_times, later).where(F.col("lap") >= first_lap)
     return targets.select("race_id", "driver_id", "lap", _forecast(weight).alias("predicted_ms"))

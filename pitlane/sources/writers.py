@@ -1,14 +1,23 @@
 """Parquet sinks. Every write replaces the whole table, as a full refresh does.
 
 Overwrite mode is pinned to ``static`` on the writer, so partitions absent from the new
-rows disappear whatever the session says. Before a partitioned write the rows are
-rebalanced on the partition key: each key value then lands in few files instead of one
-file per task and key, and AQE splits a key that holds a large share of the rows.
+rows disappear whatever the session says.
+
+Before a partitioned write the rows are shuffled on the partition key, so each key value
+lands in one file instead of one file per task and key. A key with more rows than fit one
+file is split: a first, map-side combined pass counts rows per key, and each hot key gets
+as many salt buckets as it needs files, so its rows spread over that many tasks instead of
+one. Only hot keys are listed, at most (rows / rows per file) of them, so that list is
+small enough to broadcast whatever the data size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows per output file above which a partition value is split over several tasks.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -21,9 +30,21 @@ def write_parquet_partitioned(df: DataFrame, path: str, key: str) -> None:
 
     A NULL key is written under Spark's default partition directory.
     """
+    hot = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_FILE)
+        .select(F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / ROWS_PER_FILE).alias("_buckets"))
+    )
+    salted = df.join(F.broadcast(hot), df[key].eqNullSafe(F.col("_hot_key")), "left").withColumn(
+        "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))).otherwise(0)
+    )
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.hint("rebalance", key)
+        salted.repartition(partitions, key, "_salt")
+        .drop("_hot_key", "_buckets", "_salt")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("partitionOverwriteMode", "static")
         .partitionBy(key)
         .parquet(path)
