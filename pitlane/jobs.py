@@ -107,6 +107,14 @@ def build_race_results(spark: SparkSession, raw_dir: str, raw_format: str | None
     return _write_presentation(spark, race_results_frame(spark, raw_dir, raw_format), "race_results", "race-results")
 
 
+def race_results_keep_orphans(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Every result once with its race, driver, team and circuit attributes, NULL where missing."""
+    p = {n: processed(spark, raw_dir, n, raw_format) for n in ("results", "races", "drivers", "constructors", "circuits")}
+    return presentation.race_results_keep_orphans(
+        p["results"], p["races"], p["drivers"], p["constructors"], p["circuits"]
+    )
+
+
 def race_leaderboard(
     spark: SparkSession,
     raw_dir: str,
