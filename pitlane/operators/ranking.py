@@ -17,6 +17,16 @@ def order_desc(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in cols]
 
 
+def group_sum(df: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
+    """Sum a measure per group; NULL keys form a group and an all-NULL measure sums to NULL."""
+    return df.groupBy(*keys).agg(F.sum(measure).alias(name))
+
+
+def conditional_count(df: DataFrame, keys: Sequence[str], condition: Column, name: str) -> DataFrame:
+    """Count the rows of each group for which ``condition`` holds; 0, never NULL, when none do."""
+    return df.groupBy(*keys).agg(F.count_if(condition).alias(name))
+
+
 def totals_and_wins(
     df: DataFrame,
     keys: Sequence[str],

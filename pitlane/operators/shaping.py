@@ -45,13 +45,18 @@ def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
     return df.where(predicate)
 
 
-def sort_desc(df: DataFrame, cols: Iterable[str], k: int | None = None) -> DataFrame:
+def sort_desc(
+    df: DataFrame, cols: Iterable[str], k: int | None = None, tie_break: Iterable[str] = ()
+) -> DataFrame:
     """Order by the columns descending, NULLs last; optionally keep the first ``k`` rows.
 
     With ``k`` Spark plans a distributed top-k (``TakeOrderedAndProject``) instead of a
-    full sort. Order among ties is open.
+    full sort: each task keeps its own best ``k`` and only those meet in the last step.
+    Order among ties is open unless ``tie_break`` columns (ascending) settle it, which a
+    repeatable top-k needs.
     """
-    ordered = df.orderBy(*[F.col(c).desc_nulls_last() for c in cols])
+    order = [F.col(c).desc_nulls_last() for c in cols] + [F.col(c).asc_nulls_last() for c in tie_break]
+    ordered = df.orderBy(*order)
     return ordered.limit(k) if k is not None else ordered
 
 

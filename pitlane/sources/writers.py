@@ -7,7 +7,9 @@ Before a partitioned write the rows are shuffled on the partition key, so each k
 lands in one file instead of one file per task and key. A key with more rows than fit one
 file is split: a first, map-side combined pass counts rows per key, and each hot key gets
 as many salt buckets as it needs files, so its rows spread over that many tasks instead of
-one. Only hot keys are listed, at most (rows / rows per file) of them, so that list is
+one. The salt is a row's position in its input partition, not a hash of its values, so
+even many copies of one row spread over the buckets; a retried task rereads the same input
+split and gets the same salts. Only hot keys are listed, at most (rows / rows per file) of them, so that list is
 small enough to broadcast whatever the data size.
 """
 
@@ -37,7 +39,7 @@ def write_parquet_partitioned(df: DataFrame, path: str, key: str) -> None:
         .select(F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / ROWS_PER_FILE).alias("_buckets"))
     )
     salted = df.join(F.broadcast(hot), df[key].eqNullSafe(F.col("_hot_key")), "left").withColumn(
-        "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))).otherwise(0)
+        "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.col("_buckets"))).otherwise(0)
     )
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (

@@ -48,6 +48,8 @@ def _norm(v):
         return (4, v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
         return (4, v.isoformat())
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return (5, tuple(_norm(x) for x in v))
     return (6, str(v))
