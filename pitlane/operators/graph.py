@@ -1,19 +1,34 @@
 """Graph operators on DataFrames: star links for groups, connected components and the
 iteration helpers they share.
 
-Iterative jobs cut their lineage with ``checkpoint()`` into the session's checkpoint
-folder (shared storage on a cluster), so a lost executor costs at most one iteration and
-plans do not grow without bound.
+Iterative jobs cut their lineage with ``cut_lineage`` (a reliable ``checkpoint()`` into
+the session's checkpoint folder, shared storage on a cluster), so a lost executor costs at
+most one iteration and plans do not grow without bound.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it as read from there.
+
+    A reliable checkpoint runs one job to compute the rows and a second one to write them,
+    which would compute them again; persisting first lets the second job read the first
+    one's blocks. The blocks are released once the files are written, so only the
+    checkpoint files, which survive the loss of an executor, back the result.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
+
+
 def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Link every node of a group to the group's least node, as (src, dst) pairs.
 
@@ -38,8 +53,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
     are checkpointed and the loop stops when no label changes.
     """
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
+    edges = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = cut_lineage(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
     for _ in range(max_iterations):
         from_neighbours = (
             edges.join(labels.withColumnRenamed("id", "src"), "src")
@@ -54,7 +69,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
             .join(stepped.alias("b"), F.col("a.label") == F.col("b.id"), "left")
             .select(F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         )
-        compared = jumped.join(labels.withColumnRenamed("label", "old"), "id").checkpoint()
+        compared = cut_lineage(jumped.join(labels.withColumnRenamed("label", "old"), "id"))
         changed = compared.where(F.col("label") != F.col("old")).limit(1).count()
         labels = compared.select("id", "label")
         if changed == 0:

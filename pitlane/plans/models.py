@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.operators.graph import cut_lineage
 from pitlane.plans.laps import distinct_laps
 
 POINTS_MODEL_FIRST_SCORED_YEAR = 2015
@@ -148,7 +149,7 @@ def points_finish_model(
     ``first_scored_year`` on, from a logistic regression trained on earlier seasons."""
     # The feature plan (several windows) is computed once: the scaler, every optimiser
     # pass and the scoring read the checkpointed rows.
-    feats = points_features(entries, qualifying).checkpoint()
+    feats = cut_lineage(points_features(entries, qualifying))
     train = feats.where((F.col("race_year") < first_scored_year) & F.col("label").isNotNull())
     scored = feats.where(F.col("race_year") >= first_scored_year)
     model = Pipeline(

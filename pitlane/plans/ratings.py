@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from pitlane.operators.graph import connected_components, star_links
+from pitlane.operators.graph import connected_components, cut_lineage, star_links
 from pitlane.session import ship_package
 
 ELO_START = 1500.0
@@ -79,7 +79,7 @@ def driver_pagerank(entries: DataFrame, tolerance: float = PAGERANK_TOLERANCE, m
     )
     if broadcast_scores:
         graph = graph.repartition("race_id").sortWithinPartitions("race_id", "place")
-    graph = graph.checkpoint()
+    graph = cut_lineage(graph)
     behind = Window.partitionBy("race_id").orderBy("place").rangeBetween(1, Window.unboundedFollowing)
 
     def one_round(x: DataFrame) -> DataFrame:
@@ -90,14 +90,14 @@ def driver_pagerank(entries: DataFrame, tolerance: float = PAGERANK_TOLERANCE, m
             (F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.sum("flow")).alias("x")
         )
 
-    x = out_weight.select("driver_id", F.lit(1.0 / n).alias("x")).checkpoint()
+    x = cut_lineage(out_weight.select("driver_id", F.lit(1.0 / n).alias("x")))
     rounds = 0
     while rounds < max_rounds:
         prev = x
         for _ in range(PAGERANK_ROUNDS_PER_CHECK - 1):
             prev = one_round(prev)
-        prev = prev.checkpoint()
-        block = one_round(prev).join(prev.withColumnRenamed("x", "prev_x"), "driver_id").checkpoint()
+        prev = cut_lineage(prev)
+        block = cut_lineage(one_round(prev).join(prev.withColumnRenamed("x", "prev_x"), "driver_id"))
         rounds += PAGERANK_ROUNDS_PER_CHECK
         x = block.select("driver_id", "x")
         moved, total = block.agg(F.max(F.abs(F.col("x") - F.col("prev_x"))), F.sum("x")).first()
