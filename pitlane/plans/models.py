@@ -53,14 +53,36 @@ def _day(col: str) -> Column:
     return F.datediff(F.col(col), F.lit("1900-01-01"))
 
 
-def _prior_rate(df: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Smoothed share of points finishes of ``key`` over races strictly earlier in date."""
+def _prior_form(df: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Add the smoothed share of points finishes of ``key`` over races strictly earlier in
+    date (``<prefix>_rate``), the log of how many such entries there were
+    (``<prefix>_history``) and their mean finish share (``<prefix>_finish_share``).
+
+    All three are running sums over earlier days, so rows are first summed per key and
+    race day and the window runs over those sums: a key's window holds at most one row per
+    race day whatever the number of entries, where a window over the entries themselves
+    would put a team's whole history into one task. Range frames treat rows of one day as
+    peers, so the sums over earlier days are the same either way.
+    """
+    per_day = df.groupBy(key, "race_day").agg(
+        F.sum("label_known").alias("_hits"),
+        F.count("label").alias("_seen"),
+        F.sum("finish_share").alias("_share_sum"),
+        F.count("finish_share").alias("_share_n"),
+    )
     earlier = Window.partitionBy(key).orderBy("race_day").rangeBetween(Window.unboundedPreceding, -1)
-    hits = F.coalesce(F.sum(F.col("label_known")).over(earlier), F.lit(0.0))
-    seen = F.coalesce(F.count(F.col("label")).over(earlier), F.lit(0))
-    return df.withColumn(f"{prefix}_rate", (hits + 1.0) / (seen + 3.0)).withColumn(
-        f"{prefix}_history", F.log1p(seen.cast("double"))
+    hits = F.coalesce(F.sum("_hits").over(earlier), F.lit(0.0))
+    seen = F.coalesce(F.sum("_seen").over(earlier), F.lit(0))
+    mean_share = F.sum("_share_sum").over(earlier) / F.sum("_share_n").over(earlier)
+    prior = per_day.select(
+        F.col(key).alias("_key"),
+        F.col("race_day").alias("_day"),
+        ((hits + 1.0) / (seen + 3.0)).alias(f"{prefix}_rate"),
+        F.log1p(seen.cast("double")).alias(f"{prefix}_history"),
+        F.coalesce(mean_share, F.lit(0.5)).alias(f"{prefix}_finish_share"),
     )
+    on = (F.col(key).eqNullSafe(F.col("_key"))) & (F.col("race_day").eqNullSafe(F.col("_day")))
+    return df.join(prior, on, "left").drop("_key", "_day")
 
 
 def points_features(entries: DataFrame, qualifying: DataFrame) -> DataFrame:
@@ -95,13 +117,8 @@ def points_features(entries: DataFrame, qualifying: DataFrame) -> DataFrame:
     )
     e = e.join(field, "race_id").join(quali, ["race_id", "driver_id"], "left").join(season_share, "race_year", "left")
     e = e.withColumn("finish_share", F.col("position_order") / F.col("field_size"))
-    e = _prior_rate(e, "driver_id", "driver")
-    e = _prior_rate(e, "constructor_id", "team")
-    earlier = Window.partitionBy("driver_id").orderBy("race_day").rangeBetween(Window.unboundedPreceding, -1)
-    team_earlier = Window.partitionBy("constructor_id").orderBy("race_day").rangeBetween(Window.unboundedPreceding, -1)
-    e = e.withColumn("driver_finish_share", F.coalesce(F.avg("finish_share").over(earlier), F.lit(0.5))).withColumn(
-        "team_finish_share", F.coalesce(F.avg("finish_share").over(team_earlier), F.lit(0.5))
-    )
+    e = _prior_form(e, "driver_id", "driver")
+    e = _prior_form(e, "constructor_id", "team")
     # Where each entrant stands within its own race on earlier form and on the grid; the
     # entry list and grid are known before the start.
     in_race = Window.partitionBy("race_id")
