@@ -58,7 +58,9 @@ def driver_pagerank(entries: DataFrame, tolerance: float = PAGERANK_TOLERANCE, m
     H leaves such drivers out (Ipsen and Selee, "PageRank computation, with special
     attention to dangling nodes", 2007). Rounds of that iteration need no global total, so
     each reads the previous scores once; the single total is taken at the end. Rounds run
-    in checkpointed blocks until no value moves by more than a tenth of ``tolerance``.
+    in checkpointed blocks until no normalised score moves by more than ``tolerance``: the
+    scores are x over its total, so that is a move of x of at most ``tolerance`` times the
+    total.
     """
     places = race_places(entries).select("race_id", "driver_id", "place").where(F.col("place").isNotNull())
     ahead = Window.partitionBy("race_id").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
@@ -101,7 +103,7 @@ def driver_pagerank(entries: DataFrame, tolerance: float = PAGERANK_TOLERANCE, m
         rounds += PAGERANK_ROUNDS_PER_CHECK
         x = block.select("driver_id", "x")
         moved, total = block.agg(F.max(F.abs(F.col("x") - F.col("prev_x"))), F.sum("x")).first()
-        if moved is None or moved <= tolerance / 10:
+        if moved is None or moved <= tolerance * total:
             return x.select("driver_id", (F.col("x") / F.lit(total)).alias("score"))
     raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
