@@ -5,12 +5,12 @@ rows disappear whatever the session says.
 
 Before a partitioned write the rows are shuffled on the partition key, so each key value
 lands in one file instead of one file per task and key. A key with more rows than fit one
-file is split: a first, map-side combined pass counts rows per key, and each hot key gets
-as many salt buckets as it needs files, so its rows spread over that many tasks instead of
-one. The salt is a row's position in its input partition, not a hash of its values, so
-even many copies of one row spread over the buckets; a retried task rereads the same input
-split and gets the same salts. Only hot keys are listed, at most (rows / rows per file) of them, so that list is
-small enough to broadcast whatever the data size.
+file would then be one task's work, so a first, map-side combined pass counts the rows of
+every key, and the rows of the few hot keys are spread by Spark's round-robin repartition
+instead. That repartition sorts each task's rows before dealing them out, so a retried
+task deals them the same way even when its input arrives in another order, and it spreads
+even many copies of a single row. At most (rows / rows per file) keys can be hot, so the
+hot list fetched to the driver and broadcast back stays small whatever the data size.
 """
 
 from __future__ import annotations
@@ -32,20 +32,26 @@ def write_parquet_partitioned(df: DataFrame, path: str, key: str) -> None:
 
     A NULL key is written under Spark's default partition directory.
     """
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > ROWS_PER_FILE)
-        .select(F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / ROWS_PER_FILE).alias("_buckets"))
+        .select(F.col(key).alias("_hot_key"), "_rows", F.lit(True).alias("_hot"))
     )
-    salted = df.join(F.broadcast(hot), df[key].eqNullSafe(F.col("_hot_key")), "left").withColumn(
-        "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.col("_buckets"))).otherwise(0)
-    )
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = hot.collect()
+    if not hot_rows:
+        spread = df.repartition(partitions, key)
+    else:
+        hot_keys = spark.createDataFrame(hot_rows, hot.schema).select("_hot_key", "_hot")
+        marked = df.join(F.broadcast(hot_keys), df[key].eqNullSafe(F.col("_hot_key")), "left")
+        normal = marked.where(F.col("_hot").isNull()).select(*df.columns)
+        heavy = marked.where(F.col("_hot")).select(*df.columns)
+        files = sum(-(-r["_rows"] // ROWS_PER_FILE) for r in hot_rows)
+        spread = normal.repartition(partitions, key).unionByName(heavy.repartition(files))
     (
-        salted.repartition(partitions, key, "_salt")
-        .drop("_hot_key", "_buckets", "_salt")
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("partitionOverwriteMode", "static")
         .partitionBy(key)

@@ -118,3 +118,24 @@ def test_audit_time_is_one_value_per_write(spark, tmp_path):
     write_processed(df, "lap_times", str(tmp_path))
     back = read_processed(spark, "lap_times", str(tmp_path))
     assert back.select("ingestion_date").distinct().count() == 1
+
+
+def test_partitioned_write_spreads_hot_keys_and_keeps_every_row(spark, tmp_path, monkeypatch):
+    from collections import Counter
+
+    from pitlane.sources import writers
+
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 5)
+    # Made-up rows: key 1 is 40 copies of one row, a NULL key is hot too, keys 2 and 3 are small.
+    rows = [(1, "same")] * 40 + [(None, f"n{i}") for i in range(12)] + [(2, "a"), (2, "b"), (3, "c")]
+    df = spark.createDataFrame(rows, "k long, v string")
+    path = str(tmp_path / "hot")
+    writers.write_parquet_partitioned(df, path, "k")
+    back = spark.read.parquet(path).select("k", "v")
+    assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
+    files = Counter(
+        r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()
+    )
+    per_key = Counter(name.split("/k=")[1].split("/")[0] for name in files)
+    assert per_key["1"] >= 2 and per_key["__HIVE_DEFAULT_PARTITION__"] >= 2
+    assert per_key["2"] == 1 and per_key["3"] == 1
