@@ -194,7 +194,7 @@ def lap_pace(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     laps, the car's mean of all earlier laps, and the field's pace ratio on the previous
     lap. Laps are restricted to the races first, so windows run only over those races."""
     laps = (
-        distinct_laps(lap_times.join(races.select("race_id"), "race_id", "left_semi"))
+        distinct_laps(lap_times.join(races.select("race_id"), "race_id", "left_semi"), per_car=True)
         .where(F.col("milliseconds").isNotNull())
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.avg("milliseconds").alias("ms"))
