@@ -21,8 +21,10 @@ ELO_START = 1500.0
 ELO_K = 32.0
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-12
-# PageRank rounds computed between convergence checks (and lineage cuts).
-PAGERANK_ROUNDS_PER_CHECK = 8
+# PageRank rounds computed between convergence checks (and lineage cuts). Adaptive
+# execution re-plans the rest of a query after every stage, so a long chain of rounds in
+# one plan costs more than the extra checkpoints of short ones.
+PAGERANK_ROUNDS_PER_CHECK = 4
 # Largest number of drivers whose score vector (16 bytes a driver) is broadcast.
 PAGERANK_BROADCAST_MAX_DRIVERS = 1_000_000
 
