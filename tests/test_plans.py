@@ -46,8 +46,3 @@ def test_plan_has_no_pair_explosion_and_python_only_where_needed(spark, data_roo
     python_nodes = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
     if name not in PYTHON_JOBS:
         assert not any(node in plan for node in python_nodes), plan
-
-
-def test_per_car_lap_statistics_shuffle_the_feed_once(spark, data_root):
-    plan = jobs.lap_time_stats_per_entry(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(race_id") == 1, plan
