@@ -1,4 +1,5 @@
-"""Column functions and generic operators on rows built here."""
+"""Column functions and generic operators on rows built here; every row is made up for
+the test."""
 
 import contextlib
 import io

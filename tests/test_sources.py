@@ -1,4 +1,7 @@
-"""Readers and writers on small files the tests write themselves, odd rows included."""
+"""Readers and writers on small files the tests write themselves, odd rows included.
+
+Every record here is made up for the test.
+"""
 
 import json
 
