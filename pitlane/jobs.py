@@ -223,6 +223,11 @@ def cumulative_points_by_round(spark: SparkSession, raw_dir: str, raw_format: st
     return seasons.cumulative_points_by_round(entries_frame(spark, raw_dir, raw_format))
 
 
+def constructor_points_by_round(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Running season points of every team after each race it entered."""
+    return seasons.constructor_points_by_round(entries_frame(spark, raw_dir, raw_format))
+
+
 def top_drivers_by_wins(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """The ten drivers with most career wins, ties at the cut included."""
     return seasons.top_drivers_by_wins(entries_frame(spark, raw_dir, raw_format), _driver_names(spark, raw_dir, raw_format))

@@ -320,6 +320,38 @@ FROM per_race
 """
 
 
+def constructor_points_by_round(entries: DataFrame) -> DataFrame:
+    """Running season points of every team after each race it entered.
+
+    The team's entries are summed per race first (map-side combined), so the running sum
+    per season and team runs over one row per race the team entered.
+    """
+    per_race = entries.groupBy("race_year", "race_id", "race_date", "constructor_id").agg(
+        F.sum(points_or_zero()).alias("points")
+    )
+    w = (
+        Window.partitionBy("race_year", "constructor_id")
+        .orderBy(*_season_order(per_race))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return per_race.select(
+        "race_year", "race_id", "race_date", "constructor_id", "points", F.sum("points").over(w).alias("cumulative_points")
+    )
+
+
+CONSTRUCTOR_POINTS_BY_ROUND_SQL = ENTRIES_SQL + """
+, per_race AS (
+    SELECT race_year, raceId AS race_id, race_date, constructorId AS constructor_id,
+           CAST(sum(coalesce(points, 0)) AS DOUBLE) AS points
+    FROM entries GROUP BY race_year, raceId, race_date, constructorId
+)
+SELECT race_year, race_id, race_date, constructor_id, points,
+       sum(points) OVER (PARTITION BY race_year, constructor_id ORDER BY race_date ASC NULLS LAST, race_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM per_race
+"""
+
+
 def top_drivers_by_wins(entries: DataFrame, drivers: DataFrame, k: int = 10) -> DataFrame:
     """Drivers with at least one win ranked by career wins; ties at the cut are kept."""
     wins = entries.groupBy("driver_id").agg(F.count_if(is_win()).alias("wins")).where(F.col("wins") > 0)
