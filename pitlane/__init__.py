@@ -12,6 +12,7 @@ Layout:
 - ``pitlane.operators``: reusable DataFrame operators (shaping, joins, ranking, graphs).
 - ``pitlane.plans``: the racing jobs built from those operators.
 - ``pitlane.streaming``: Structured Streaming versions of the live lap and pit jobs.
+- ``pitlane.blocks``: each building block applied on its own to the raw tables.
 - ``pitlane.jobs``: one function per job taking ``(spark, raw_dir)``.
 """
 
