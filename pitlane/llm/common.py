@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,22 @@ def slices(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
     yield text[start:] if start else text
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[list[np.ndarray]]:
+    """Columns of sorted batches as arrays, cut only where one of the first ``keys`` columns changes."""
+    held: list[np.ndarray] | None = None
+    for batch in batches:
+        for at in range(0, batch.num_rows, 8192):
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.slice(at, 8192).columns]
+            held = columns if held is None else [np.concatenate(pair) for pair in zip(held, columns)]
+            before = np.flatnonzero(np.any([c != c[-1] for c in held[:keys]], axis=0))
+            if len(before):
+                cut = before[-1] + 1
+                yield [c[:cut] for c in held]
+                held = [c[cut:] for c in held]
+    if held is not None:
+        yield held
+
+
 def frequent_words(docs: DataFrame, split: Callable[[str], Iterable], top: int, longest: int = 32) -> list:
     """About the ``top`` most frequent words of all texts, most frequent first.
 

@@ -10,15 +10,17 @@ zero. A score is one sparse dot product of weights and feature frequencies.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.common import id_and_text, map_rows, slices
+from pitlane.session import ship_package
 
 WEIGHT_BITS = 18
 WEIGHTS = 1 << WEIGHT_BITS
@@ -176,3 +178,18 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
         return lambda doc_id, text: [(doc_id, score_text(text, weights, hashes))]
 
     return map_rows(id_and_text(docs, id_col, text_col), start, f"doc_id {docs.schema[id_col].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, least: float, text_col: str = "text") -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns, in one pass."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    at = docs.columns.index(text_col)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, weights = WordHashes(), shared.value
+        for batch in batches:
+            texts = batch.column(at)
+            yield batch.filter(pa.array([score_text(text.as_py() or "", weights, hashes) >= least for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(good, docs.schema)

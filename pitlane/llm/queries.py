@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import bpe, exact_dedup, quality, secrets, sharding, token_counts, toxicity
+from pitlane.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    quality,
+    secrets,
+    sharding,
+    simhash_dedup,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from pitlane.llm.common import read_table
 from pitlane.session import new_run_dir
 
@@ -56,11 +67,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, folder, "documents"))
 
 
+def quality_weights(docs: DataFrame, folder: str):
+    """Weights learned from ``docs`` and the labels of ``folder``, every fourth fold held out."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    sample = quality.labelled_sample(docs, labels, labels["quality"], _fold(4) != 2, quality.TRAINING_DOCUMENTS)
+    return quality.train(sample)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labels."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    sample = quality.labelled_sample(docs, labels, labels["quality"], _fold(4) != 2, quality.TRAINING_DOCUMENTS)
-    return _scored(quality.score(docs, quality.train(sample)), 4, 2)
+    docs = read_table(spark, folder, "documents")
+    return _scored(quality.score(docs, quality_weights(docs, folder)), 4, 2)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +88,23 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near duplicates."""
+    grouped = simhash_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, one row for each such pair."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long byte strings that also occur elsewhere."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context length."""
     counted = token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
@@ -86,7 +120,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded: token total and digests of ids and text."""
-    coded = bpe.encode_and_decode(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return encoded(read_table(spark, folder, "documents"))
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    """Token total of each document, with digests of its ids and of the text they decode to."""
+    coded = bpe.encode_and_decode(docs, _tokenizer("byte_bpe_50k.json"))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
