@@ -31,7 +31,8 @@ SENSITIVE = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|privat
 SENSITIVE_REACH = 48
 SURROUNDINGS = 256
 NOVELTY = 0.7
-IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,31}")
+#: Names without digits, so that no key can enter the dictionary, however often it is copied.
+IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z_]{4,32}(?![A-Za-z0-9_])")
 DICTIONARY_WORDS = 4096
 
 

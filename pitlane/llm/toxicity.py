@@ -89,6 +89,7 @@ class FuzzyTrie:
         self._fuzzy: list[bool] = [False]  # every term below is long enough for an edit
         for term, whole, weight in terms:
             node = 0
+            self._fuzzy[0] |= whole and len(term) >= LEAST_FUZZY
             for letter in term:
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
