@@ -81,7 +81,7 @@ def lap_time_ms(text: str | Column) -> Column:
     minutes = F.regexp_extract(t, LAP_TIME_PATTERN, 1).try_cast("bigint")
     seconds = F.regexp_extract(t, LAP_TIME_PATTERN, 2).try_cast("bigint")
     fraction = F.regexp_extract(t, LAP_TIME_PATTERN, 3).try_cast("bigint")
-    total = minutes * 60000 + seconds * 1000 + fraction
+    total = F.try_add(F.try_multiply(minutes, F.lit(60000)), seconds * 1000 + fraction)
     return F.when(t.rlike(LAP_TIME_PATTERN), total.try_cast("int"))
 
 

@@ -469,14 +469,17 @@ def _delivered_tables(spark: SparkSession, raw_dir: str, raw_format: str | None)
 def validate_raw_results(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Quarantine failing raw results with reasons; store quarantine and validated tables.
 
-    Returns the quarantine table as stored.
+    The stored quarantine keeps every column, so rows can be repaired and loaded again.
+    Returns the ids and reasons of its rows.
     """
     t = _raw_tables(spark, raw_dir, raw_format, ("results", "races", "drivers", "constructors"))
     quarantine, validated = quality.validate_raw_results(t["results"], t["races"], t["drivers"], t["constructors"])
     root = new_run_dir(spark, "validate-results")
     write_parquet(quarantine, f"{root}/quarantine/results")
     write_parquet(validated, f"{root}/validated/results")
-    return read_parquet(spark, f"{root}/quarantine/results").select(*quarantine.columns)
+    stored = read_parquet(spark, f"{root}/quarantine/results")
+    ids = {"resultId": "result_id", "raceId": "race_id", "driverId": "driver_id", "constructorId": "constructor_id"}
+    return stored.select(*[F.col(raw_id).alias(name) for raw_id, name in ids.items()], "reasons")
 
 
 def referential_integrity_report(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
@@ -591,13 +594,28 @@ def lap_time_forecast(spark: SparkSession, raw_dir: str, raw_format: str | None
 # ---------------------------------------------------------------- refresh and upsert
 
 
-def full_refresh_run(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
-    """Rebuild every processed and presentation table into a fresh pair of zones.
+def full_refresh_run(
+    spark: SparkSession,
+    raw_dir: str,
+    raw_format: str | None = RAW_FORMAT,
+    processed_root: str | None = None,
+    presentation_root: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Rebuild every processed and presentation table; returns the rows written per table.
 
-    Returns the rows written per table.
+    Zones that are not named get a fresh folder. Name them, and the run, to refresh tables
+    in place and to resume a run that was stopped.
     """
     root = new_run_dir(spark, "full-refresh")
-    return refresh.full_refresh(spark, raw_dir, f"{root}/processed", f"{root}/presentation", raw_format=raw_format)
+    return refresh.full_refresh(
+        spark,
+        raw_dir,
+        processed_root or f"{root}/processed",
+        presentation_root or f"{root}/presentation",
+        raw_format=raw_format,
+        run_id=run_id,
+    )
 
 
 def merge_results_upsert(

@@ -55,6 +55,32 @@ def rank_within(
     return df.withColumn(name, fn().over(w))
 
 
+def rank_by_values(
+    df: DataFrame, partition: Sequence[str], measures: Sequence[str], name: str = "rank", dense: str | None = None, percent: str | None = None
+) -> DataFrame:
+    """Rank rows inside each partition by ``measures``, highest first and NULL last.
+
+    Many competitors share the same totals, so only the distinct totals are ranked, each
+    with its number of rows, and every row looks its own up. No task holds a whole
+    partition. Ties share a rank and the next one skips; ``dense`` and ``percent`` name
+    further columns without skips and as a share from 0 to 1.
+    """
+    keys = [*partition, *measures]
+    levels = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    ordered = Window.partitionBy(*partition).orderBy(*order_desc(measures))
+    earlier = F.coalesce(F.sum("_rows").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum("_rows").over(Window.partitionBy(*partition)) - 1
+    columns = {
+        name: (earlier + 1).cast("int"),
+        dense: F.row_number().over(ordered),
+        percent: F.when(others > 0, earlier / others).otherwise(F.lit(0.0)),
+    }
+    found = {column: value for column, value in columns.items() if column}
+    levels = levels.select(*[F.col(k).alias(f"_level_{k}") for k in keys], *[v.alias(c) for c, v in found.items()])
+    same = [F.col(k).eqNullSafe(F.col(f"_level_{k}")) for k in keys]
+    return df.join(levels, same).select(*df.columns, *found)
+
+
 def standings(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,7 +90,7 @@ def standings(
 ) -> DataFrame:
     """Per group: total points, wins and rank within the season (points, then wins)."""
     totals = totals_and_wins(df, keys, measure=measure, win=win)
-    return rank_within(totals, [season], order_desc(["total_points", "wins"]))
+    return rank_by_values(totals, [season], ["total_points", "wins"])
 
 
 def top_ranked(df: DataFrame, rank_col: str, k: int) -> DataFrame:

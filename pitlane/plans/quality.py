@@ -71,13 +71,7 @@ def validate_raw_results(
         "_n",
     )
     failing = first_copy.where(F.size("reasons") > 0).unionByName(repeats)
-    quarantine = failing.select(
-        F.col("resultId").alias("result_id"),
-        F.col("raceId").alias("race_id"),
-        F.col("driverId").alias("driver_id"),
-        F.col("constructorId").alias("constructor_id"),
-        "reasons",
-    )
+    quarantine = failing.select(*cols, "reasons")
     validated = first_copy.where(F.size("reasons") == 0).select(*cols)
     return quarantine, validated
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from pitlane.operators.ranking import order_desc, rank_within, top_ranked
+from pitlane.operators.ranking import rank_by_values, rank_within, top_ranked
 from pitlane.plans.entries import DRIVER_NAMES_SQL, ENTRIES_SQL
 from pitlane.session import ship_package
 
@@ -40,7 +40,7 @@ def driver_standings_by_id(entries: DataFrame) -> DataFrame:
     totals = entries.groupBy("race_year", "driver_id").agg(
         F.sum("points").alias("total_points"), F.count_if(is_win()).alias("wins")
     )
-    return rank_within(totals, ["race_year"], order_desc(["total_points", "wins"]))
+    return rank_by_values(totals, ["race_year"], ["total_points", "wins"])
 
 
 DRIVER_STANDINGS_BY_ID_SQL = ENTRIES_SQL + """
@@ -212,14 +212,9 @@ GROUP BY e.constructorId
 
 def points_percentile_in_season(standings_by_id: DataFrame) -> DataFrame:
     """Dense rank and percent rank of season points among the season's drivers."""
-    w = Window.partitionBy("race_year").orderBy(F.col("total_points").desc_nulls_last())
-    return standings_by_id.select(
-        "race_year",
-        "driver_id",
-        "total_points",
-        F.dense_rank().over(w).alias("dense_rank"),
-        F.percent_rank().over(w).alias("percent_rank"),
-    )
+    totals = standings_by_id.select("race_year", "driver_id", "total_points")
+    ranked = rank_by_values(totals, ["race_year"], ["total_points"], dense="dense_rank", percent="percent_rank")
+    return ranked.drop("rank")
 
 
 POINTS_PERCENTILE_IN_SEASON_SQL = ENTRIES_SQL + """
@@ -241,7 +236,7 @@ def rescored_season_points(entries: DataFrame, scale: tuple[int, ...] = MODERN_P
     totals = entries.groupBy("race_year", "driver_id").agg(
         F.sum(rescored).alias("rescored_points"), F.sum(points_or_zero()).alias("awarded_points")
     )
-    return rank_within(totals, ["race_year"], order_desc(["rescored_points"]), name="rescored_rank")
+    return rank_by_values(totals, ["race_year"], ["rescored_points"], name="rescored_rank")
 
 
 RESCORED_SEASON_POINTS_SQL = ENTRIES_SQL + """
@@ -647,27 +642,40 @@ def title_clinch_race(entries: DataFrame) -> DataFrame:
     Champions are the rank-1 rows of ``driver_standings_by_id``. After race R (season
     order), a rival's total is at most the best total any other driver has reached by R
     (totals never fall), and the most they can still add is the sum, over the season's
-    later races, of the most points any single entry scored in that race. The title is
-    clinched at the first R where the champion's total exceeds that bound; a champion tied
-    at the end never clinches (NULL race). All steps are aggregations over per-race rows
-    plus running windows over a season's races.
+    later races, of the most points any driver scored in that race with all their entries.
+    The title is clinched at the first R where the champion's total exceeds that bound. A
+    sole champion who is level on points, and ahead on wins, clinches at the last race;
+    champions who share the title never do (NULL race). All steps are aggregations over
+    per-race rows plus running windows over a season's races.
     """
     cum = cumulative_points_by_round(entries)
-    races = entries.groupBy("race_year", "race_id", "race_date").agg(F.max(points_or_zero()).alias("race_max"))
+    races = (
+        entries.groupBy("race_year", "race_id", "race_date", "driver_id")
+        .agg(F.sum(points_or_zero()).alias("scored"))
+        .groupBy("race_year", "race_id", "race_date")
+        .agg(F.max("scored").alias("race_max"))
+    )
     season = Window.partitionBy("race_year").orderBy(F.col("race_date").asc_nulls_last(), F.col("race_id"))
     races = races.select(
         "race_year",
         "race_id",
         "race_date",
         F.row_number().over(season).alias("t"),
-        F.coalesce(
-            F.sum("race_max").over(season.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)
-        ).alias("still_available"),
-        F.count(F.lit(1)).over(season.rowsBetween(1, Window.unboundedFollowing)).alias("races_remaining"),
+        F.sum("race_max").over(season.rowsBetween(Window.unboundedPreceding, 0)).alias("dealt"),
+    )
+    whole = races.groupBy("race_year").agg(F.max("dealt").alias("season_max"), F.count(F.lit(1)).alias("season_races"))
+    races = races.join(whole, "race_year").select(
+        "race_year",
+        "race_id",
+        "race_date",
+        "t",
+        (F.col("season_max") - F.col("dealt")).alias("still_available"),
+        (F.col("season_races") - F.col("t")).alias("races_remaining"),
     )
     champions = driver_standings_by_id(entries).where(F.col("rank") == 1).select(
         "race_year", F.col("driver_id").alias("champion_id"), F.col("total_points").alias("champion_points")
     )
+    sole = champions.groupBy("race_year").agg((F.count(F.lit(1)) == 1).alias("sole"))
     per_race = cum.join(races.select("race_id", "t"), "race_id").join(champions, "race_year")
     best = per_race.groupBy("race_year", "champion_id", "t").agg(
         F.max(F.when(F.col("driver_id") != F.col("champion_id"), F.col("cumulative_points"))).alias("rival_best"),
@@ -676,6 +684,7 @@ def title_clinch_race(entries: DataFrame) -> DataFrame:
     running = Window.partitionBy("race_year", "champion_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     timeline = (
         races.join(champions, "race_year")
+        .join(sole, "race_year")
         .join(best, ["race_year", "champion_id", "t"], "left")
         .select(
             "race_year",
@@ -686,11 +695,13 @@ def title_clinch_race(entries: DataFrame) -> DataFrame:
             "t",
             "still_available",
             "races_remaining",
+            "sole",
             F.coalesce(F.max("champ_total").over(running), F.lit(0.0)).alias("champ_so_far"),
             F.coalesce(F.max("rival_best").over(running), F.lit(0.0)).alias("rival_so_far"),
         )
     )
-    clinched = timeline.where(F.col("champ_so_far") > F.col("rival_so_far") + F.col("still_available"))
+    ahead = F.col("champ_so_far") > F.col("rival_so_far") + F.col("still_available")
+    clinched = timeline.where(ahead | (F.col("sole") & (F.col("races_remaining") == 0)))
     first = clinched.groupBy("race_year", "champion_id").agg(
         F.min_by(F.struct("race_id", "race_date", "t", "races_remaining", (F.col("champ_so_far") - F.col("rival_so_far")).alias("lead")), F.col("t")).alias("c")
     )

@@ -3,14 +3,10 @@
 Overwrite mode is pinned to ``static`` on the writer, so partitions absent from the new
 rows disappear whatever the session says.
 
-Before a partitioned write the rows are shuffled on the partition key, so each key value
-lands in one file instead of one file per task and key. A key with more rows than fit one
-file would then be one task's work, so a first, map-side combined pass counts the rows of
-every key, and the rows of the few hot keys are spread by Spark's round-robin repartition
-instead. That repartition sorts each task's rows before dealing them out, so a retried
-task deals them the same way even when its input arrives in another order, and it spreads
-even many copies of a single row. At most (rows / rows per file) keys can be hot, so the
-hot list fetched to the driver and broadcast back stays small whatever the data size.
+Before a partitioned write the rows are ranged by the partition key and then by a hash of
+the row. Small keys share a task, and a key with many rows spreads over neighbouring tasks,
+so there are about as many files as tasks and keys together, however keys are distributed.
+A row goes the same way when a lost task is run again.
 """
 
 from __future__ import annotations
@@ -18,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows per output file above which a partition value is split over several tasks.
+# Most rows in one output file.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -32,24 +28,8 @@ def write_parquet_partitioned(df: DataFrame, path: str, key: str) -> None:
 
     A NULL key is written under Spark's default partition directory.
     """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_FILE)
-        .select(F.col(key).alias("_hot_key"), "_rows", F.lit(True).alias("_hot"))
-    )
-    hot_rows = hot.collect()
-    if not hot_rows:
-        spread = df.repartition(partitions, key)
-    else:
-        hot_keys = spark.createDataFrame(hot_rows, hot.schema).select("_hot_key", "_hot")
-        marked = df.join(F.broadcast(hot_keys), df[key].eqNullSafe(F.col("_hot_key")), "left")
-        normal = marked.where(F.col("_hot").isNull()).select(*df.columns)
-        heavy = marked.where(F.col("_hot")).select(*df.columns)
-        files = sum(-(-r["_rows"] // ROWS_PER_FILE) for r in hot_rows)
-        spread = normal.repartition(partitions, key).unionByName(heavy.repartition(files))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(partitions, F.col(key), F.xxhash64(*df.columns))
     (
         spread.write.mode("overwrite")
         .option("maxRecordsPerFile", ROWS_PER_FILE)

@@ -101,8 +101,7 @@ def _lateness_step(limit: int, cars: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (race_id,) = key
         rows = pd.concat(list(batches), ignore_index=True)
-        order = pd.DataFrame(rows["_arrival"].tolist(), columns=["mtime", "path", "row"])
-        rows = rows.iloc[order.sort_values(["mtime", "path", "row"], kind="stable").index].reset_index(drop=True)
+        rows = rows.sort_values(["_mtime", "_path", "_row", "lap"], kind="stable", ignore_index=True)
         if state.exists:
             progress, open_laps, open_counts, accepted, dropped, best, sum_ms, timed = state.get
             prior = dict(zip(open_laps or [], open_counts or []))
@@ -149,20 +148,19 @@ def laps_with_lateness_limit(laps: DataFrame, limit: int = LATENESS_LAPS, cars:
     A race's progress is the highest lap that at least ``cars`` rows have reported, so a
     stray early row cannot move it. A row is late when its lap is more than ``limit`` laps
     behind the progress its race had made before the row arrived. Arrival order is the
-    order of delivery: file time, file name and row position in the file (Parquet's row
-    index). Each race keeps one small state record: its progress, the lap counts above it
+    order of delivery: file time, file name and row position in the file. Text formats
+    have no row position; there a file's part counts as delivered at once, lap by lap. Each race keeps one small state record: its progress, the lap counts above it
     and the running aggregates.
     """
     ship_package(laps.sparkSession)
+    known = laps.select("_metadata").schema["_metadata"].dataType.fieldNames()
     with_arrival = laps.select(
         "raceId",
         "lap",
         "milliseconds",
-        F.struct(
-            F.col("_metadata.file_modification_time").alias("mtime"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.row_index").alias("row"),
-        ).alias("_arrival"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.row_index" if "row_index" in known else "_metadata.file_block_start").alias("_row"),
     )
     return with_arrival.groupBy("raceId").applyInPandasWithState(
         _lateness_step(limit, cars),

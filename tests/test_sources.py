@@ -141,4 +141,16 @@ def test_partitioned_write_spreads_hot_keys_and_keeps_every_row(spark, tmp_path,
     )
     per_key = Counter(name.split("/k=")[1].split("/")[0] for name in files)
     assert per_key["1"] >= 2 and per_key["__HIVE_DEFAULT_PARTITION__"] >= 2
-    assert per_key["2"] == 1 and per_key["3"] == 1
+
+
+def test_partitioned_write_makes_no_more_files_than_tasks_and_keys(spark, tmp_path):
+    from pitlane.sources import writers
+
+    # Made-up rows: 25 keys of 800 rows each, delivered in mixed order.
+    df = spark.range(20_000).selectExpr("id % 25 AS k", "id AS v").repartition(9)
+    path = str(tmp_path / "many")
+    writers.write_parquet_partitioned(df, path, "k")
+    back = spark.read.parquet(path)
+    assert back.count() == 20_000 and back.select("v").distinct().count() == 20_000
+    files = back.select(F.input_file_name()).distinct().count()
+    assert files <= 25 + int(spark.conf.get("spark.sql.shuffle.partitions"))
