@@ -14,6 +14,7 @@ import os
 import re
 import tempfile
 import uuid
+from array import array
 from bisect import bisect_left
 from functools import lru_cache
 from itertools import chain
@@ -146,10 +147,9 @@ class WordIds(dict):
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self._lexicon = vocabulary, lexicon
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> array:
         ids = self._lexicon.ids(word.encode())
-        if ids is None:
-            ids = self.vocabulary.encode(word)
+        ids = array("i", self.vocabulary.encode(word) if ids is None else ids)
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()

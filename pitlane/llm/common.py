@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitlane.session import ship_package
 
 SLICE_BYTES = 1 << 20
-OUTPUT_BYTES = 8 << 20
+OUTPUT_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
