@@ -17,7 +17,6 @@ import uuid
 from array import array
 from bisect import bisect_left
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from pyspark import SparkFiles
@@ -26,11 +25,15 @@ from pyspark.sql import DataFrame
 from pitlane.llm.common import frequent_words, id_and_text, map_rows
 
 LEXICON_WORDS = 65_536
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
 
-#: A word with the blank before it, or a run of white space that leaves a blank to the next word.
-WORD = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
+#: Letters of Latin-1 and before, closing marks, another word, or a run of white space. Letters
+#: and words take the blank before them; white space leaves that blank to them.
+WORD = re.compile(
+    r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[,.;:!?]*(?![^ \t-\r]))|[,.;:!?]+(?![^ \t-\r])"
+    r"| ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
 #: White space beyond ASCII's blanks joins with them in ways that WORD does not follow.
 OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])) + "]"
@@ -128,8 +131,8 @@ class Lexicon:
         views = [np.asarray(flat[a:b]).data for a, b in zip(bounds, bounds[1:])]
         self._first, self._ends, self._bytes, self._targets, self._passed, self._starts, self._ids = views
 
-    def ids(self, word: bytes) -> list[int] | None:
-        """The word's token ids, or None if the lexicon lacks it."""
+    def ids(self, word: bytes) -> bytes | None:
+        """The word's token ids, four bytes each, or None if the lexicon lacks it."""
         first, labels, at, number = self._first, self._bytes, self._root, 0
         for byte in word:
             high = first[at + 1]
@@ -138,37 +141,48 @@ class Lexicon:
                 return None
             number += self._passed[edge]
             at = self._targets[edge]
-        return self._ids[self._starts[number] : self._starts[number + 1]].tolist() if self._ends[at] else None
+        return self._ids[self._starts[number] : self._starts[number + 1]].tobytes() if self._ends[at] else None
 
 
 class WordIds(dict):
-    """Token ids by word: a bounded cache before the lexicon, which stands before merging."""
+    """Token ids by word: a bounded cache before the lexicon, which stands before merging.
+
+    A word's ids are packed bytes, four for each id. The garbage collector skips those, and
+    a text's ids are one join of them.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self._lexicon = vocabulary, lexicon
+        self._pieces = np.full(max(vocabulary.bytes_of) + 1, b"", object)
+        for i, piece in vocabulary.bytes_of.items():
+            self._pieces[i] = piece
 
-    def __missing__(self, word: str) -> array:
+    def __missing__(self, word: str) -> bytes:
         ids = self._lexicon.ids(word.encode())
-        ids = array("i", self.vocabulary.encode(word) if ids is None else ids)
+        if ids is None:
+            ids = array("i", self.vocabulary.encode(word)).tobytes()
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text."""
+    def _packed(self, text: str) -> bytes:
         special = self.vocabulary.special_pattern
         if special and (parts := special.split(text))[1:]:
             known = self.vocabulary.special
-            return [i for p in parts for i in ([known[p]] if p in known else self.encode(p) if p else [])]
+            return b"".join([array("i", [known[p]]).tobytes() if p in known else self._packed(p) for p in parts if p])
         if OTHER_SPACE.search(text):
-            return self.vocabulary.encode(text)
-        return list(chain.from_iterable(map(self.__getitem__, WORD.findall(text))))
+            return array("i", self.vocabulary.encode(text)).tobytes()
+        return b"".join(map(self.__getitem__, WORD.findall(text)))
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text."""
+        return np.frombuffer(self._packed(text), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that form no character read as U+FFFD."""
-        return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(self._pieces[ids].tolist()).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
