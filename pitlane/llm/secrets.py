@@ -24,8 +24,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-#: Strings worth measuring, and the words that make a place sensitive.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,512}(?![A-Za-z0-9+/_=-])")
+#: Strings worth measuring, of any length, and the words that make a place sensitive.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])", re.DOTALL)
 SENSITIVE = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie", re.ASCII | re.IGNORECASE)
 SENSITIVE_REACH = 48
@@ -42,7 +42,10 @@ class Novelty:
     def __init__(self, identifiers: bytes):
         primed = zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(identifiers) >= 8 else None
         self._size = lambda data: len(self._compressor.compress(data))
-        self._compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
+        # This strategy leaves letters that match nothing as they are. Were they packed into fewer
+        # bits, long keys of few different letters would seem known.
+        raw = zstandard.ZstdCompressionParameters.from_level(3, strategy=zstandard.STRATEGY_FAST, target_length=1, write_content_size=False)
+        self._compressor = zstandard.ZstdCompressor(compression_params=raw, dict_data=primed)
 
     def ratio(self, text: str, start: int, end: int) -> float:
         """Added bytes per byte of ``text[start:end]``, about 0 for known strings and 1 for random ones."""
