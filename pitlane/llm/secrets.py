@@ -3,8 +3,8 @@
 Known shapes (assignments to secret-like names, access keys, long hex runs) are reported as
 they stand. Other long strings close after a sensitive word are judged by compression: a
 zstandard compressor primed with the corpus's identifiers and the text around the string
-measures how many bytes the string adds. Names and repeated values add few; keys and
-tokens add nearly their whole length.
+measures how many bytes the string adds. Names add few; keys and tokens add nearly their
+whole length, however often they are repeated.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ SENSITIVE = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|privat
 SENSITIVE_REACH = 48
 SURROUNDINGS = 256
 NOVELTY = 0.7
-#: Names without digits, so that no key can enter the dictionary, however often it is copied.
-IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z_]{4,32}(?![A-Za-z0-9_])")
+#: Names without digits, so that no key can enter the dictionary, however often it is copied. Of a
+#: numbered name like ``user_name_2``, the words before the number count.
+IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z_]{4,32}(?![A-Za-z0-9])")
 DICTIONARY_WORDS = 4096
 
 
@@ -48,10 +49,16 @@ class Novelty:
         self._compressor = zstandard.ZstdCompressor(compression_params=raw, dict_data=primed)
 
     def ratio(self, text: str, start: int, end: int) -> float:
-        """Added bytes per byte of ``text[start:end]``, about 0 for known strings and 1 for random ones."""
-        around = (text[max(0, start - SURROUNDINGS) : start] + " " + text[end : end + SURROUNDINGS]).encode()
-        string = text[start:end].encode()
-        return (self._size(around + string) - self._size(around)) / len(string)
+        """Added bytes per byte of ``text[start:end]``, about 0 for known strings and 1 for random ones.
+
+        Other copies of the string are blanked out of its surroundings: a key that stands twice is still a key.
+        """
+        string, reach = text[start:end], SURROUNDINGS + end - start  # far enough to see copies whole that the edge would cut
+        blank = " " * len(string)
+        before = text[max(0, start - reach) : start].replace(string, blank)[-SURROUNDINGS:]
+        after = text[end : end + reach].replace(string, blank)[:SURROUNDINGS]
+        around, added = f"{before} {after}".encode(), string.encode()
+        return (self._size(around + added) - self._size(around)) / len(added)
 
 
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[str, int, int, float | None]]:
