@@ -10,11 +10,16 @@ whole length, however often they are repeated.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitlane.llm.common import frequent_words, id_and_text, map_rows
+from pitlane.llm.common import id_and_text, map_rows
+from pitlane.session import ship_package
 
 #: Known shapes and the least length of what they must hold, in the order of ties.
 ASSIGN = re.compile(
@@ -35,6 +40,7 @@ NOVELTY = 0.7
 #: numbered name like ``user_name_2``, the words before the number count.
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z_]{4,32}(?![A-Za-z0-9])")
 DICTIONARY_WORDS = 4096
+COUNTED_WORDS = 100_000  # distinct words a task holds before it passes their counts on
 
 
 class Novelty:
@@ -85,13 +91,39 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[str, int, int, float
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def common_identifiers(texts: DataFrame, top: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``top`` most frequent identifiers of all texts, equally frequent ones by name.
+
+    Counts are exact, so the list does not depend on how the rows are dealt to tasks.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                for text in batch.column(0).slice(start, 64).to_pylist():
+                    counts.update(IDENTIFIER.findall(text))
+                if len(counts) >= COUNTED_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    ship_package(texts.sparkSession)
+    words = texts.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return [row["word"] for row in words.orderBy(F.desc("n"), "word").limit(top).collect()]
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The secrets of every document: ``doc_id`` and ``secrets``, an array of (kind, start_at, end_at, novelty).
 
     Whole texts are searched; a NULL or empty text has none. Repeated rows give repeated results.
     """
     texts = id_and_text(docs, id_col, text_col)
-    words = frequent_words(texts, IDENTIFIER.findall, DICTIONARY_WORDS)
+    words = common_identifiers(texts)
     # The most frequent words stand last, where the compressor reaches them most cheaply.
     shared = docs.sparkSession.sparkContext.broadcast(" ".join(reversed(words)).encode())
 
