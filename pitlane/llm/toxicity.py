@@ -27,6 +27,9 @@ LEAST_RATIO = 8.0
 STEMS = range(3, 9)
 CACHED_WORDS = 400_000
 LEAST_FUZZY = 5  # letters from which one edit is allowed
+LEAST_TWICE = 10  # letters from which two edits are allowed
+CACHED_STATES = 20_000
+MOST_NEAR = 0.001  # share of clean documents that may hold a near miss of a term that is searched misspelled
 Term = tuple[str, bool, float]  # letters, whether they are a whole word, weight of evidence
 
 WINDOW = 60  # characters looked at on each side of a match
@@ -41,7 +44,8 @@ def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> list[Term]:
 
     Every word and word beginning is counted once per document and label. A term must occur
     in several documents of label 1, and much more often than in the others. Of a word and
-    its beginnings, the one with the most evidence (documents times weight) stays.
+    its beginnings, the one with the most evidence (documents times weight) stays. Whole words
+    stay beside a stronger beginning too, because only whole words are found misspelled.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     stems = F.transform(
@@ -63,82 +67,138 @@ def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> list[Term]:
         .collect()
     )
     chosen: dict[str, tuple[float, float]] = {}
+    beside: list[Term] = []
     for row in found:  # a beginning comes before the words it begins
         term, evidence = row["term"], row["toxic"] * row["weight"]
         shorter = [c for c in chosen if term.startswith(c)]
         if any(evidence < chosen[c][0] for c in shorter):
+            if term.endswith("$"):
+                beside.append((term.removesuffix("$"), True, row["weight"]))
             continue
         for c in shorter:
             del chosen[c]
         if len(chosen) < most:
             chosen[term] = evidence, row["weight"]
-    return [(t.removesuffix("$"), t.endswith("$"), weight) for t, (_, weight) in chosen.items()]
+    return [(t.removesuffix("$"), t.endswith("$"), weight) for t, (_, weight) in chosen.items()] + beside
+
+
+def edits_allowed(letters: int) -> int:
+    """Edits by which a whole word of so many letters may be misspelled."""
+    return (letters >= LEAST_FUZZY) + (letters >= LEAST_TWICE)
+
+
+class State:
+    """Where the automaton can be after some letters, and what a word that ends there has matched."""
+
+    __slots__ = ("places", "steps", "stem", "word", "fuzzy")
+
+    def __init__(self, places: frozenset, ends: list[tuple[float, float, int]]):
+        self.places, self.steps = places, {}
+        here = [(edits, *ends[node]) for node, edits, owed in places if not owed]
+        self.stem = max((stem for edits, stem, _, _ in here if not edits), default=0.0)
+        self.word = max((word for edits, _, word, _ in here if not edits), default=0.0)
+        self.fuzzy = max((word for edits, _, word, most in here if 0 < edits <= most), default=0.0)
 
 
 class FuzzyTrie:
-    """Finds the lexicon terms within one edit of a word.
+    """Finds the lexicon terms within a few edits of a word.
 
-    A state is a set of (trie node, edits so far, letter owed): the Levenshtein automaton of
-    all terms at once, limited to what the trie holds. States and their steps are computed
-    when first met.
+    An edit adds, drops or changes a letter or swaps two neighbours. A state is a set of (trie
+    node, edits so far, letter owed by a swap): the Levenshtein automaton of all terms at once,
+    limited to what the trie holds. States and their steps are computed when first met.
     """
 
-    def __init__(self, terms: list[Term]):
+    def __init__(self, terms: list[Term], as_spelled: frozenset[str] = frozenset()):
+        """``as_spelled`` has the whole words that no misspelling may match."""
         self._children: list[dict[str, int]] = [{}]
-        self._ends: list[tuple[float, float]] = [(0.0, 0.0)]  # weight of the stem and of the word that end here
-        self._fuzzy: list[bool] = [False]  # every term below is long enough for an edit
+        self._ends: list[tuple[float, float, int]] = [(0.0, 0.0, 0)]  # weight of the stem and of the word that end here, edits of the word
+        self._edits: list[int] = [0]  # the most edits of any term below
         for term, whole, weight in terms:
-            node = 0
-            self._fuzzy[0] |= whole and len(term) >= LEAST_FUZZY
+            node, most = 0, edits_allowed(len(term)) if whole and term not in as_spelled else 0
+            self._edits[0] = max(self._edits[0], most)
             for letter in term:
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
                     self._children.append({})
-                    self._ends.append((0.0, 0.0))
-                    self._fuzzy.append(False)
+                    self._ends.append((0.0, 0.0, 0))
+                    self._edits.append(0)
                 node = self._children[node][letter]
-                self._fuzzy[node] |= whole and len(term) >= LEAST_FUZZY
-            stem, word = self._ends[node]
-            self._ends[node] = (stem, weight) if whole else (weight, word)
-        self._start = self._close({(0, 0)})
-        self._steps: dict[frozenset, dict[str, frozenset]] = {}
-
-    def _close(self, pairs: set) -> frozenset:
-        """Add the states that skip one letter of a term."""
-        skipped = {(child, 1) for node, edits in pairs if edits == 0 for child in self._children[node].values() if self._fuzzy[child]}
-        return frozenset(pairs | skipped)
-
-    def _step(self, state: frozenset, letter: str) -> frozenset:
-        found = set()
-        for node, edits in state:
+                self._edits[node] = max(self._edits[node], most)
+            stem, word, edits = self._ends[node]
+            self._ends[node] = (stem, weight, most) if whole else (weight, word, edits)
+        self._words = {self._node(term): term for term, whole, _ in terms if whole}
+        self._letters = {letter for children in self._children for letter in children}
+        self._states: dict[frozenset, State] = {}
+        self._start = self._state([(0, 0, "")])
+
+    def _node(self, term: str) -> int:
+        node = 0
+        for letter in term:
+            node = self._children[node][letter]
+        return node
+
+    def _state(self, places: list[tuple[int, int, str]]) -> State:
+        """The state of these places and of those that skip letters of a term, each with its fewest edits."""
+        fewest: dict[tuple[int, str], int] = {}
+        while places:
+            node, edits, owed = places.pop()
+            if edits > self._edits[node] or fewest.get((node, owed), edits + 1) <= edits:
+                continue
+            fewest[node, owed] = edits
+            if not owed and edits < self._edits[node]:
+                places += [(child, edits + 1, "") for child in self._children[node].values()]
+        found = frozenset((node, edits, owed) for (node, owed), edits in fewest.items())
+        if found not in self._states:
+            self._states[found] = State(found, self._ends)
+        return self._states[found]
+
+    def _step(self, state: State, letter: str) -> State:
+        found = []
+        for node, edits, owed in state.places:
+            if owed:
+                if letter == owed:
+                    found.append((node, edits, ""))
+                continue
             children = self._children[node]
             if letter in children:
-                found.add((children[letter], edits))
-            if edits == 0:  # another letter in the word, or one letter for another
-                if self._fuzzy[node]:
-                    found.add((node, 1))
-                found.update((child, 1) for child in children.values() if self._fuzzy[child])
-        return self._close(found)
+                found.append((children[letter], edits, ""))
+            if edits < self._edits[node]:
+                found.append((node, edits + 1, ""))  # another letter in the word
+                for other, child in children.items():
+                    found.append((child, edits + 1, ""))  # one letter for another
+                    if letter in self._children[child]:  # the next two letters swapped
+                        found.append((self._children[child][letter], edits + 1, other))
+        return self._state(found)
+
+    def near_misses(self, word: str) -> set[str]:
+        """Every term that the word may misspell."""
+        state = self._start
+        for letter in word:
+            state = self._next(state, letter)
+        return {self._words[node] for node, edits, owed in state.places if not owed and 0 < edits <= self._ends[node][2]}
+
+    def _next(self, state: State, letter: str) -> State:
+        known = letter if letter in self._letters else ""  # letters of no term all lead the same way
+        if known not in state.steps:
+            state.steps[known] = self._step(state, known)
+        return state.steps[known]
 
     def match(self, word: str) -> tuple[float, float] | None:
-        """Weights of the best term spelled right and of the best one edit off; None without either.
+        """Weights of the best term spelled right and of the best misspelled one; None without either.
 
         A word also matches a stem that begins it.
         """
+        if len(self._states) > CACHED_STATES:
+            self._states.clear()
+            self._start = self._state([(0, 0, "")])
         state, exact = self._start, 0.0
         for letter in word:
-            steps = self._steps.setdefault(state, {})
-            if letter not in steps:
-                if len(steps) > 4096:
-                    steps.clear()
-                steps[letter] = self._step(state, letter)
-            state = steps[letter]
-            if not state:
+            state = self._next(state, letter)
+            if not state.places:
                 break
-            exact = max([exact, *(self._ends[node][0] for node, edits in state if not edits)])
-        exact = max([exact, *(self._ends[node][1] for node, edits in state if not edits)])
-        fuzzy = max([0.0, *(self._ends[node][1] for node, edits in state if edits and self._fuzzy[node])])
-        return (exact, 0.0) if exact else (0.0, fuzzy) if fuzzy else None
+            exact = max(exact, state.stem)
+        exact = max(exact, state.word)
+        return (exact, 0.0) if exact else (0.0, state.fuzzy) if state.fuzzy else None
 
 
 @dataclass
@@ -146,10 +206,11 @@ class Matcher:
     """Adds up a text's matches as abuse spelled right, abuse misspelled, and quotation."""
 
     terms: list[Term]
+    as_spelled: frozenset[str] = frozenset()
     _known: dict = field(default_factory=dict)
 
     def __post_init__(self):
-        self._trie = FuzzyTrie(self.terms)
+        self._trie = FuzzyTrie(self.terms, self.as_spelled)
 
     def evidence(self, text: str) -> tuple[float, float, float, int]:
         """Weights of exact, misspelled and quoted matches in a whole text, and its number of words.
@@ -191,19 +252,46 @@ def fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
     """
     prior = np.array([2.0, 1.3, 0.1, 0.5, -3.0])
     w = prior.copy()
+
+    def loss(w: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, x @ w) - y * (x @ w)) + np.sum((w - prior) ** 2) / 2
+
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -35, 35)))
         slope = x.T @ (p - y) + (w - prior)
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:  # a full step can overshoot
+            step /= 2
+        w -= step
     return w
 
 
-def match(docs: DataFrame, terms: list[Term], keep: str = "") -> DataFrame:
+def ordinary_when_misspelled(sample: DataFrame, terms: list[Term]) -> frozenset[str]:
+    """Whole words of the lexicon whose near misses are ordinary words of documents with label 0."""
+    shared = sample.sparkSession.sparkContext.broadcast(terms)
+
+    def start():
+        trie, known = FuzzyTrie(shared.value), {}
+
+        def row(text):
+            found = set(WORD.findall(text.lower()))
+            known.update((w, () if trie.match(w) is None else trie.near_misses(w)) for w in found.difference(known))
+            return [(term,) for term in set().union(*(known[w] for w in found))]
+
+        return row
+
+    clean = sample.where("label = 0").select("text")
+    near = map_rows(clean, start, "term string").groupBy("term").count().collect()  # a row for each term at most
+    most = MOST_NEAR * clean.count()
+    return frozenset(r["term"] for r in near if r["count"] > most)
+
+
+def match(docs: DataFrame, terms: list[Term], keep: str = "", as_spelled: frozenset[str] = frozenset()) -> DataFrame:
     """``doc_id``, the weights of ``exact``, ``fuzzy`` and ``quoted`` matches, ``words``, and column ``keep``."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)  # at most LEXICON_TERMS short terms
+    shared = docs.sparkSession.sparkContext.broadcast((terms, as_spelled))  # short terms, at most 20 * LEXICON_TERMS
 
     def start():
-        matcher = Matcher(shared.value)
+        matcher = Matcher(*shared.value)
         return lambda doc_id, text, *kept: [(doc_id, *matcher.evidence(text), *kept)]
 
     columns = ["doc_id", "text", *([keep] if keep else [])]
@@ -218,14 +306,16 @@ class ToxicityModel:
 
     terms: list[Term]
     weights: np.ndarray
+    as_spelled: frozenset[str] = frozenset()
 
 
 def train(sample: DataFrame) -> ToxicityModel:
     """Learn lexicon and weights from a bounded sample with ``doc_id``, ``text`` and ``label``."""
     terms = learn_lexicon(sample)
-    seen = match(sample, terms, keep="label").toPandas()  # five numbers for each row of the sample
+    as_spelled = ordinary_when_misspelled(sample, terms)
+    seen = match(sample, terms, "label", as_spelled).toPandas()  # five numbers for each row of the sample
     x = inputs(*(seen[c].to_numpy(float) for c in ("exact", "fuzzy", "quoted", "words")))
-    return ToxicityModel(terms, fit_weights(x, seen["label"].to_numpy(float)))
+    return ToxicityModel(terms, fit_weights(x, seen["label"].to_numpy(float)), as_spelled)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,5 +326,5 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     density = F.log1p(100 * (F.col("exact") + F.col("fuzzy")) / (F.col("words") + 20))
     terms = (F.log1p("exact"), F.log1p("fuzzy"), F.log1p("quoted"), density, F.lit(1.0))
     z = sum((F.lit(float(w)) * t for w, t in zip(model.weights, terms)), F.lit(0.0))
-    found = match(id_and_text(docs, id_col, text_col), model.terms)
+    found = match(id_and_text(docs, id_col, text_col), model.terms, as_spelled=model.as_spelled)
     return found.select("doc_id", (1 / (1 + F.exp(-z))).alias("score"), "exact", "fuzzy", "quoted")

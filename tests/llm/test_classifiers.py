@@ -1,6 +1,7 @@
 """Both classifiers on held-out labelled documents, and the parts of the fuzzy lexicon."""
 
 import os
+import random
 
 import pytest
 
@@ -43,6 +44,55 @@ def test_trie_matches_like_edit_distance():
     assert trie.match("vequant") == (2.0, 0.0) and trie.match("veq") is None
 
 
+def test_swaps_and_two_edits_in_long_terms():
+    def distance(a, b):
+        rows = [[i + j if not i * j else 0 for j in range(len(b) + 1)] for i in range(len(a) + 1)]
+        for i in range(1, len(a) + 1):
+            for j in range(1, len(b) + 1):
+                rows[i][j] = min(rows[i - 1][j] + 1, rows[i][j - 1] + 1, rows[i - 1][j - 1] + (a[i - 1] != b[j - 1]))
+                if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                    rows[i][j] = min(rows[i][j], rows[i - 2][j - 2] + 1)
+        return rows[-1][-1]
+
+    terms = ["scum", "scumbag", "idiot", "worthless", "disgusting"]
+    trie = toxicity.FuzzyTrie([(t, True, 1.0) for t in terms])
+    dice = random.Random(6)
+
+    def misspelled(word):  # made-up slips of the keyboard
+        i = dice.randrange(len(word) - 1)
+        return dice.choice([word[:i] + word[i + 1] + word[i] + word[i + 2 :], word[:i] + word[i + 1 :], word[:i] + "s" + word[i:], word[:i] + "0" + word[i + 1 :]])
+
+    tried = {"idoit", "wrothless", "digsutsing"}
+    for term in terms:
+        for _ in range(300):
+            once = misspelled(term)
+            tried |= {once, misspelled(once), misspelled(misspelled(once))}
+    for word in tried:
+        near = any(distance(word, t) <= (len(t) >= 5) + (len(t) >= 10) for t in terms)
+        assert (trie.match(word) is not None) == near, word
+    assert all(trie.match(word) == (0.0, 1.0) for word in ("idoit", "wrothless", "digsutsing"))
+
+
+def test_frequent_words_stay_beside_their_stem(spark):
+    # Made-up sentences for this test.
+    toxic = ["you idiot"] * 20 + ["you idiots"] * 20
+    rows = [(t, 1) for t in toxic] + [("you there", 0)] * 40
+    terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    trie = toxicity.FuzzyTrie(terms)
+    assert all(trie.match(word)[0] for word in ("idiot", "idiots", "idiotic"))
+    assert all(trie.match(word)[1] for word in ("idi0t", "idoit", "idi0ts")) and trie.match("you") is None
+
+
+def test_misspelled_abuse_is_not_clean(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.train(quality.labelled_sample(docs, labels, labels["toxic"], queries._fold(3) != 1, toxicity.TRAINING_DOCUMENTS))
+    # Made-up sentences for this test.
+    texts = ["What a fine day for a walk by the river.", "What an idoit, a wrothless and st0pid morom by the river."]
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model).collect()}
+    assert scores[0] < 0.1 and scores[1] > 0.7
+
+
 def test_quotation_counts_apart_from_abuse():
     # Made-up sentences for this test.
     matcher = toxicity.Matcher([("idiot", True, 5.0)])
