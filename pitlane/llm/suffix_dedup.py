@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.common import id_and_text, map_rows, whole_groups
@@ -27,6 +27,7 @@ LENGTH = 400
 SEED = 32  # bytes by which a suffix is chosen and first matched
 BATCHES = 4
 SLICE = 1 << 20
+HOT_RUNS = 10_000  # runs that begin alike, beyond which their strings are counted apart
 
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2**64
@@ -145,12 +146,31 @@ class SuffixLevels:
 def close_look(around: DataFrame, length: int) -> DataFrame:
     """Compare all strings of ``length`` bytes in runs that begin alike.
 
-    ``around`` has ``key``, ``run`` and the run's bytes as ``piece``. Returns ``key``,
-    ``run`` and the covered parts of the piece, ``since`` and ``until``.
+    ``around`` has ``key``, ``run``, the run's bytes as ``piece``, and whether the key is
+    ``hot``. Returns ``key``, ``run`` and the covered parts of the piece, ``since`` and
+    ``until``. Runs of a key meet in one task; those of a hot key are spread, and the hashes of
+    their strings are counted instead.
     """
+    names = ["key", "run", "since", "until", "string"]
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
+
+    def strings(key: np.ndarray, run: np.ndarray, pieces: np.ndarray) -> pa.RecordBatch:
+        hashes = [Rolling(piece).every(length).view(np.int64) for piece in pieces]
+        sizes = [len(h) for h in hashes]
+        since = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+        columns = (np.repeat(key, sizes), np.repeat(run, sizes), since, since + np.int32(length), np.concatenate(hashes))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, run, pieces in whole_groups(batches):
+        for _, key, run, hot, pieces in whole_groups(batches):
+            hot = hot.astype(bool)
+            spread = np.flatnonzero(hot)
+            for at in range(0, len(spread), 512):
+                part = spread[at : at + 512]
+                yield strings(key[part], run[part], pieces[part])
+            key, run, pieces = key[~hot], run[~hot], pieces[~hot]
+            if not len(pieces):
+                continue
             hashes = [Rolling(piece).every(length) for piece in pieces]
             sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
             _, number, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
@@ -165,12 +185,19 @@ def close_look(around: DataFrame, length: int) -> DataFrame:
                     base, end = int(ends[piece] - sizes[piece]), min(stop, int(ends[piece]))
                     rows.append((key[piece], run[piece], begin - base, end - base - 1 + length))
                     begin, piece = end, piece + 1
-            columns = list(zip(*rows)) if rows else [()] * 4
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "run", "since", "until"])
+            columns = [*(zip(*rows) if rows else [()] * 4), [None] * len(rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    dealt = around.select("key", "run", "piece").repartition("key").sortWithinPartitions("key")
-    return dealt.mapInArrow(look, "key bigint, run bigint, since int, until int")
+    group = F.when(F.col("hot"), F.col("run")).otherwise(F.col("key")).alias("group")
+    dealt = around.select(group, "key", "run", "hot", "piece").repartition("group").sortWithinPartitions("group")
+    found = cut_lineage(dealt.mapInArrow(look, "key bigint, run bigint, since int, until int, string bigint"))
+    counted = found.where("string IS NOT NULL")
+    repeated = counted.groupBy("key", "string").agg(F.count("*").alias("n")).where("n > 1")
+    # Neighbouring strings form one span; a run has fewer strings than ``length``.
+    span = F.col("since") - F.row_number().over(Window.partitionBy("key", "run").orderBy("since"))
+    spans = counted.join(repeated, ["key", "string"], "left_semi").withColumn("span", span)
+    joined = spans.groupBy("key", "run", "span").agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("span")
+    return found.where("string IS NULL").drop("string").unionByName(joined)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, batches: int = BATCHES) -> DataFrame:
@@ -208,11 +235,12 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, batches: int = BATCHE
     worth = cut_lineage(runs.where("n > 0").join(index.shared(), "key"))
     place = F.min(F.struct("text_id", "start", "last")).alias("place")
     by_run = cut_lineage(worth.groupBy("key", "run").agg(F.sum(F.col("n") * F.col("copies")).alias("n"), place))
-    several = by_run.groupBy("key").agg(F.count("*").alias("runs")).where("runs > 1").select("key")
-    edges = by_run.join(several, "key").select("key", "run", "place.*")
+    several = by_run.groupBy("key").agg(F.count("*").alias("runs")).where("runs > 1")
+    edges = by_run.join(several, "key").select("key", "run", "place.*", (F.col("runs") > HOT_RUNS).alias("hot"))
     begin, size = F.col("start") + 1, F.col("last") - F.col("start") + length
-    around = texts.select("text_id", F.col("text").cast("binary").alias("data")).join(edges, "text_id")
-    looked = close_look(around.select("key", "run", F.substring("data", begin, size).alias("piece")), length)
+    once = texts.groupBy("text_id").agg(F.first("text").cast("binary").alias("data"))  # copies would send the same pieces
+    around = once.join(edges, "text_id")
+    looked = close_look(around.select("key", "run", "hot", F.substring("data", begin, size).alias("piece")), length)
     whole = by_run.where("n > 1").select("key", "run", F.lit(0).alias("since"), (F.col("place.last") - F.col("place.start") + length).alias("until"))
     covered = worth.where("copies = 1 and n = 1").join(looked.unionByName(whole), ["key", "run"])
     spans = (
