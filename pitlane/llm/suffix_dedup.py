@@ -4,8 +4,8 @@ A suffix index over every byte of a corpus is many times its size, so only chose
 are indexed: in each string of ``length`` bytes, the one whose first bytes hash lowest. The
 choice depends on the string alone, so both places of a repeat choose the same suffix.
 
-The index grows batch by batch. A new batch's suffixes are sorted and merge-scanned against
-every existing level for shared beginnings; then levels of equal size merge, so each suffix
+The index grows batch by batch. It holds hashes of the suffixes' beginnings, and a new batch is
+joined with every existing level to find shared ones; then levels of equal size merge, so each suffix
 is rewritten a logarithmic number of times. Shared beginnings mark the places worth a
 close look, where every string of ``length`` bytes around the suffix is compared.
 """
@@ -112,7 +112,7 @@ def find_runs(text: bytes, length: int = LENGTH) -> np.ndarray:
 
 
 class SuffixLevels:
-    """Sorted suffix indexes of geometric sizes, stored as Parquet under one folder."""
+    """Indexes of hashed suffix beginnings, of geometric sizes, stored as Parquet under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder, self._written = spark, folder, 0
