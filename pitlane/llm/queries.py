@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import (
     bpe,
+    collocations,
     decontamination,
     exact_dedup,
+    hard_negatives,
     quality,
     secrets,
     sharding,
@@ -18,6 +20,7 @@ from pitlane.llm import (
     suffix_dedup,
     token_counts,
     toxicity,
+    url_filter,
 )
 from pitlane.llm.common import read_table
 from pitlane.session import new_run_dir
@@ -25,6 +28,13 @@ from pitlane.session import new_run_dir
 SHARDS = 8
 TOKEN_LIMIT = 2048
 ACCEPTED = 0.7
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _tokenizer(name: str) -> str:
@@ -123,6 +133,24 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded(read_table(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, and whether the URL rules let it through."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), rules)
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after every seventh has moved to the next of ten labels."""
+    rows = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest two- and three-word phrases of every language."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))
+
+
 def encoded(docs: DataFrame) -> DataFrame:
     """Token total of each document, with digests of its ids and of the text they decode to."""
     coded = bpe.encode_and_decode(docs, _tokenizer("byte_bpe_50k.json"))
