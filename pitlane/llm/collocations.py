@@ -38,6 +38,8 @@ SLICE_BYTES = 1 << 20
 COUNTERS = 1 << 21
 FILTER_BITS = 27
 SALTS = 16
+# Copies of the counts that phrases look up: a common word is part of many phrases.
+COUNT_COPIES = 4
 
 
 def word_runs(rows: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, list[bytes], int]]:
@@ -227,9 +229,9 @@ def score_phrases(counts: DataFrame) -> DataFrame:
         counts.where("length > 1")
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))
         .select("lang", "phrase", "length", F.col("n").alias("a"), "cut", side(F.lit(1), F.col("cut")).alias("left"), side(F.col("cut") + 1, F.col("length") - F.col("cut")).alias("right"))
-        .withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(SALTS)).cast("int"))
+        .withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(COUNT_COPIES)).cast("int"))
     )
-    parts = counts.where(F.col("length") < LONGEST).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    parts = counts.where(F.col("length") < LONGEST).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(COUNT_COPIES - 1))))
     for name, count in (("left", "l"), ("right", "r")):
         cuts = cuts.join(parts.select("lang", "salt", F.col("phrase").alias(name), F.col("n").alias(count)), ["lang", "salt", name])
     cuts = cuts.withColumns({f"{c}_": F.col(c).cast("decimal(15,0)") for c in "alr"})
