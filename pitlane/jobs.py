@@ -2,9 +2,9 @@
 
 ``raw_dir`` is the raw zone. By default it holds each dataset as one Parquet file named
 after it (``results.parquet`` ...); pass ``raw_format=None`` to read the provider's own
-CSV and JSON layout instead. Jobs whose output is a stored table write it under a fresh
-folder inside ``spark.checkpoint.dir`` and return it as read back from storage; the other
-jobs return a lazy plan over the raw tables.
+CSV and JSON layout instead. Jobs whose output is a stored table take the zone to store it
+in (by default a fresh folder inside ``spark.checkpoint.dir``) and return it as read back
+from storage; the other jobs return a lazy plan over the raw tables.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
 from pitlane.plans import circuits as circuits_plan
-from pitlane.plans import laps, models, pits, presentation, quality, ratings, refresh, seasons
+from pitlane.plans import laps, models, pits, presentation, quality, ratings, refresh, seasons, weekend
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir, ship_package
 from pitlane.streaming import jobs as stream_jobs
 from pitlane.sources.readers import read_parquet, read_raw
-from pitlane.sources.schemas import PRESENTATION_SCHEMAS
 from pitlane.sources.writers import write_parquet
 
 RAW_FORMAT = "parquet"
@@ -37,74 +36,95 @@ def raw(spark: SparkSession, raw_dir: str, name: str, raw_format: str | None = R
     return ingest_plan.read_raw_dataset(spark, name, raw_dir, raw_format)
 
 
-def _write_presentation(spark: SparkSession, df: DataFrame, name: str, label: str) -> DataFrame:
-    path = f"{new_run_dir(spark, label)}/presentation/{name}"
-    write_parquet(df, path)
-    return read_parquet(spark, path).select(*PRESENTATION_SCHEMAS[name].fieldNames())
+def _write_presentation(spark: SparkSession, df: DataFrame, name: str, presentation_root: str | None) -> DataFrame:
+    root = presentation_root or f"{new_run_dir(spark, name)}/presentation"
+    presentation.write_presentation(df, name, root)
+    return presentation.read_presentation(spark, name, root)
 
 
 # ---------------------------------------------------------------- ingestion
 
 
-def _ingest(spark: SparkSession, raw_dir: str, name: str, raw_format: str | None) -> DataFrame:
-    processed_root = f"{new_run_dir(spark, f'ingest-{name}')}/processed"
-    return ingest_plan.ingest(spark, name, raw_dir, processed_root, fmt=raw_format)
+def _ingest(spark: SparkSession, raw_dir: str, name: str, raw_format: str | None, processed_root: str | None) -> DataFrame:
+    root = processed_root or f"{new_run_dir(spark, f'ingest-{name}')}/processed"
+    return ingest_plan.ingest(spark, name, raw_dir, root, fmt=raw_format)
 
 
-def ingest_circuits(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_circuits(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """Raw circuits → processed circuits (standard names, audit time)."""
-    return _ingest(spark, raw_dir, "circuits", raw_format)
+    return _ingest(spark, raw_dir, "circuits", raw_format, processed_root)
 
 
-def ingest_races(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_races(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """Raw races → processed races, partitioned by season, with a parsed start timestamp."""
-    return _ingest(spark, raw_dir, "races", raw_format)
+    return _ingest(spark, raw_dir, "races", raw_format, processed_root)
 
 
-def ingest_constructors(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_constructors(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """Raw constructors → processed constructors."""
-    return _ingest(spark, raw_dir, "constructors", raw_format)
+    return _ingest(spark, raw_dir, "constructors", raw_format, processed_root)
 
 
-def ingest_drivers(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_drivers(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """Raw drivers → processed drivers, the name struct flattened to one text."""
-    return _ingest(spark, raw_dir, "drivers", raw_format)
+    return _ingest(spark, raw_dir, "drivers", raw_format, processed_root)
 
 
-def ingest_results(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_results(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """Raw results → processed results, partitioned by race."""
-    return _ingest(spark, raw_dir, "results", raw_format)
+    return _ingest(spark, raw_dir, "results", raw_format, processed_root)
 
 
-def ingest_pit_stops(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_pit_stops(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """Raw pit stops → processed pit_stops; durations stay text."""
-    return _ingest(spark, raw_dir, "pit_stops", raw_format)
+    return _ingest(spark, raw_dir, "pit_stops", raw_format, processed_root)
 
 
-def ingest_lap_times(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_lap_times(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """All raw lap-time parts → processed lap_times."""
-    return _ingest(spark, raw_dir, "lap_times", raw_format)
+    return _ingest(spark, raw_dir, "lap_times", raw_format, processed_root)
 
 
-def ingest_qualifying(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def ingest_qualifying(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, processed_root: str | None = None
+) -> DataFrame:
     """All raw qualifying parts → processed qualifying, with the declared INT q2 and q3."""
-    return _ingest(spark, raw_dir, "qualifying", raw_format)
+    return _ingest(spark, raw_dir, "qualifying", raw_format, processed_root)
 
 
 # ---------------------------------------------------------------- presentation
 
 
-def race_results_frame(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, as_of=None) -> DataFrame:
+def race_results_frame(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, with_race_id: bool = False
+) -> DataFrame:
     """The race_results plan over the processed forms of the five inputs (not written)."""
     p = {n: processed(spark, raw_dir, n, raw_format) for n in ("results", "races", "drivers", "constructors", "circuits")}
     return presentation.build_race_results(
-        p["results"], p["races"], p["drivers"], p["constructors"], p["circuits"], as_of=as_of
+        p["results"], p["races"], p["drivers"], p["constructors"], p["circuits"], with_race_id=with_race_id
     )
 
 
-def build_race_results(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def build_race_results(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, presentation_root: str | None = None
+) -> DataFrame:
     """Build and store the wide race_results table; returns it as stored."""
-    return _write_presentation(spark, race_results_frame(spark, raw_dir, raw_format), "race_results", "race-results")
+    df = race_results_frame(spark, raw_dir, raw_format, with_race_id=True)
+    return _write_presentation(spark, df, "race_results", presentation_root)
 
 
 def race_results_keep_orphans(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
@@ -141,16 +161,20 @@ def race_leaderboard(
     return presentation.race_leaderboard(race_results_frame(spark, raw_dir, raw_format), year, race_name)
 
 
-def driver_standings(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def driver_standings(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, presentation_root: str | None = None
+) -> DataFrame:
     """Store and return per-season driver standings."""
     df = presentation.driver_standings(race_results_frame(spark, raw_dir, raw_format))
-    return _write_presentation(spark, df, "driver_standings", "driver-standings")
+    return _write_presentation(spark, df, "driver_standings", presentation_root)
 
 
-def constructor_standings(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+def constructor_standings(
+    spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT, presentation_root: str | None = None
+) -> DataFrame:
     """Store and return per-season constructor standings."""
     df = presentation.constructor_standings(race_results_frame(spark, raw_dir, raw_format))
-    return _write_presentation(spark, df, "constructor_standings", "constructor-standings")
+    return _write_presentation(spark, df, "constructor_standings", presentation_root)
 
 
 def season_top3_drivers(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
@@ -618,9 +642,23 @@ def full_refresh_run(
     )
 
 
+def rebuild_presentation_zone(spark: SparkSession, processed_root: str, presentation_root: str) -> DataFrame:
+    """Rebuild race_results and both standings from the processed tables stored at
+    ``processed_root``; returns control totals per season."""
+    return refresh.rebuild_presentation(spark, processed_root, presentation_root)
+
+
+def race_weekend_update(
+    spark: SparkSession, delivery_dir: str, processed_root: str, presentation_root: str, raw_format: str | None = RAW_FORMAT
+) -> DataFrame:
+    """Add the race weekend delivered in ``delivery_dir`` to the stored tables; returns how it
+    moved the drivers' standings."""
+    return weekend.add_race_weekend(spark, delivery_dir, processed_root, presentation_root, raw_format=raw_format)
+
+
 def merge_results_upsert(
     spark: SparkSession, raw_dir: str, table_root: str, raw_format: str | None = RAW_FORMAT
 ) -> DataFrame:
-    """Upsert the raw results delivery in ``raw_dir`` into the versioned processed results
+    """Upsert the raw results delivery in ``raw_dir`` into the stored processed results
     table at ``table_root``; returns the table after the merge."""
     return refresh.merge_results_into(spark, table_root, raw(spark, raw_dir, "results", raw_format))

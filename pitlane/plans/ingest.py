@@ -17,9 +17,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pitlane.functions import audit_timestamp, full_name, race_timestamp
-from pitlane.sources.readers import read_parquet, read_parquet_partitioned, read_raw
+from pitlane.sources.readers import read_raw
 from pitlane.sources.schemas import PROCESSED_SCHEMAS, RAW_SCHEMAS
-from pitlane.sources.writers import write_table
+from pitlane.sources.stored import read_stored, replace_table
 
 
 @dataclass(frozen=True)
@@ -164,20 +164,14 @@ def processed_frame(
     return standardise(name, read_raw_dataset(spark, name, raw_root, fmt), as_of)
 
 
-def write_processed(df: DataFrame, name: str, processed_root: str) -> str:
-    """Replace one processed table; returns its path."""
-    path = f"{processed_root.rstrip('/')}/{name}"
-    write_table(df, path, DATASETS[name].partition_by)
-    return path
+def write_processed(df: DataFrame, name: str, processed_root: str) -> None:
+    """Replace one processed table; readers see the old one until the new one is complete."""
+    replace_table(df, f"{processed_root.rstrip('/')}/{name}", DATASETS[name].partition_by)
 
 
 def read_processed(spark: SparkSession, name: str, processed_root: str) -> DataFrame:
     """Read a processed table back with its declared column order and types."""
-    path = f"{processed_root.rstrip('/')}/{name}"
-    schema = DATASETS[name].processed_schema
-    if DATASETS[name].partition_by:
-        return read_parquet_partitioned(spark, path, schema)
-    return read_parquet(spark, path).select(*schema.fieldNames())
+    return read_stored(spark, f"{processed_root.rstrip('/')}/{name}", DATASETS[name].processed_schema)
 
 
 def ingest(

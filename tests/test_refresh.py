@@ -3,11 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitlane import jobs
 from pitlane.functions import lap_time_ms
-from pitlane.plans import ingest, refresh
+from pitlane.plans import ingest, presentation, refresh
+from pitlane.sources.stored import live_layers, read_stored, replace_keys, replace_table
 from pitlane.streaming import jobs as stream_jobs
 
 
@@ -15,14 +18,14 @@ def test_merge_keeps_one_row_per_id_and_repeats_change_nothing(spark, data_root,
     folder, root = os.path.join(data_root, "sf0.01"), str(tmp_path / "results")
     raw = spark.read.parquet(f"{folder}/results.parquet")
     assert raw.count() > raw.select("resultId").distinct().count()  # the delivery holds exact repeats
-    refresh.commit_results_version(spark, ingest.standardise("results", raw), root)
+    replace_table(ingest.standardise("results", raw), root, "race_id")
     changed = raw.orderBy("resultId").limit(1).withColumn("points", F.lit(99.0))
     merged = refresh.merge_results_into(spark, root, changed)
     assert merged.count() == merged.select("result_id").distinct().count() == raw.select("resultId").distinct().count()
     assert merged.where("points = 99").count() == 1
-    version = refresh.current_version(spark, root)
+    layers = live_layers(spark, root)
     again = refresh.merge_results_into(spark, root, changed)
-    assert refresh.current_version(spark, root) == version
+    assert live_layers(spark, root) == layers
     assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
 
 
@@ -64,3 +67,61 @@ def test_lateness_limit_reads_csv_parts(spark, data_root, tmp_path):
     found = stream_jobs.laps_with_lateness_limit(spark, source, str(tmp_path / "out"))
     seen = found.agg(F.sum(F.col("accepted_rows") + F.col("dropped_rows"))).first()[0]
     assert seen == laps.count()
+
+
+def test_a_stored_table_takes_updates_by_key(spark, tmp_path):
+    root, schema = str(tmp_path / "laps"), StructType.fromDDL("race long, v string")
+
+    def rows(*values):
+        return spark.createDataFrame(values, schema)
+
+    def held():
+        return sorted(map(tuple, read_stored(spark, root, schema).collect()), key=str)
+
+    replace_table(rows((1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "d")), root)
+    replace_keys(rows((1, "A")), root, rows((1, ""), (1, "")).select("race"))
+    before = read_stored(spark, root, schema)
+    replace_keys(rows((None, "D"), (3, "e")), root, rows((None, ""), (3, ""), (2, "")).select("race"))
+    assert held() == [(1, "A"), (3, "e"), (None, "D")]
+    assert sorted(r["v"] for r in before.collect()) == ["A", "c", "d", "d"]  # still readable as it was
+    replace_keys(rows(), root, rows((1, "")).select("race"))
+    assert held() == [(3, "e"), (None, "D")]
+    replace_table(read_stored(spark, root, schema).where("race = 3"), root)
+    assert held() == [(3, "e")]
+
+
+def test_a_write_that_stops_leaves_the_old_table(spark, data_root, tmp_path):
+    folder, zones = os.path.join(data_root, "sf0.001"), {"processed_root": str(tmp_path / "p"), "presentation_root": str(tmp_path / "s")}
+    whole = jobs.full_refresh_run(spark, folder, **zones)
+    counts = {r["table_name"]: r["row_count"] for r in whole.collect()}
+    rows = ingest.read_processed(spark, "races", zones["processed_root"])
+    failing = rows.withColumn("name", F.when(F.col("race_id") % 3 == 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("name")))
+    with pytest.raises(Exception, match="stopped"):
+        ingest.write_processed(failing, "races", zones["processed_root"])
+    assert ingest.read_processed(spark, "races", zones["processed_root"]).count() == counts["races"]
+    assert {r["table_name"]: r["row_count"] for r in jobs.full_refresh_run(spark, folder, **zones).collect()} == counts
+
+
+def test_standings_follow_the_stored_results(spark, data_root, tmp_path):
+    folder, processed, shown = os.path.join(data_root, "sf0.001"), str(tmp_path / "p"), str(tmp_path / "s")
+    for name in ("circuits", "races", "constructors", "drivers", "results"):
+        getattr(jobs, f"ingest_{name}")(spark, folder, processed_root=processed)
+    first = sorted(map(tuple, jobs.rebuild_presentation_zone(spark, processed, shown).collect()))
+    assert first == sorted(map(tuple, jobs.rebuild_presentation_zone(spark, processed, shown).collect()))
+    assert all(row[4] == row[5] == row[6] for row in first)
+    doubled = presentation.read_presentation(spark, "race_results", shown).withColumn("points", F.col("points") * 2)
+    presentation.write_presentation(doubled, "race_results", shown)
+    refresh.store_standings(spark, "driver_standings", shown)
+    total = presentation.read_presentation(spark, "driver_standings", shown).agg(F.sum("total_points")).first()[0]
+    assert total == 2 * sum(row[5] for row in first)
+
+
+def test_merge_writes_only_the_races_it_touches(spark, data_root, tmp_path):
+    raw, root = spark.read.parquet(os.path.join(data_root, "sf0.001", "results.parquet")), str(tmp_path / "results")
+    replace_table(ingest.standardise("results", raw.dropDuplicates(["resultId"])), root, "race_id")
+    moved = raw.orderBy("resultId").limit(1)
+    old_race = moved.first()["raceId"]
+    merged = refresh.merge_results_into(spark, root, moved.withColumn("raceId", F.lit(-5).cast("long")))
+    assert merged.where("race_id = -5").count() == 1 and merged.count() == raw.select("resultId").distinct().count()
+    written = spark.read.parquet(f"{root}/rows/layer={live_layers(spark, root)[-1]['layer']}")
+    assert {r["race_id"] for r in written.select("race_id").distinct().collect()} == {-5, old_race}
