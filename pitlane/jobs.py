@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
 from pitlane.plans import circuits as circuits_plan
-from pitlane.plans import laps, models, pits, presentation, quality, ratings, refresh, seasons, weekend
+from pitlane.plans import laps, models, pits, presentation, quality, ratings, refresh, seasons, strength, weekend
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir, ship_package
@@ -388,6 +388,13 @@ def approx_lap_time_quantiles_per_circuit(spark: SparkSession, raw_dir: str, raw
 # ---------------------------------------------------------------- lap feed and pit stops
 
 
+def lap_time_percentiles_exact_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Exact lap-time percentiles of every race and of its circuit."""
+    return circuits_plan.lap_time_percentiles_exact_per_race(
+        processed(spark, raw_dir, "lap_times", raw_format), processed(spark, raw_dir, "races", raw_format)
+    )
+
+
 def fastest_lap_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Fastest timed lap of every race, ties included."""
     return laps.fastest_lap_per_race(processed(spark, raw_dir, "lap_times", raw_format))
@@ -444,6 +451,13 @@ def pit_stop_summary_per_race(spark: SparkSession, raw_dir: str, raw_format: str
     return pits.pit_stop_summary_per_race(processed(spark, raw_dir, "pit_stops", raw_format))
 
 
+def undercut_outcomes(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Attempts to pass the car ahead by stopping before it, and whether they worked."""
+    return pits.undercut_outcomes(
+        processed(spark, raw_dir, "pit_stops", raw_format), processed(spark, raw_dir, "lap_times", raw_format)
+    )
+
+
 def simultaneous_pit_stops(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Pairs of cars that pitted within ten seconds of each other."""
     return pits.simultaneous_pit_stops(processed(spark, raw_dir, "pit_stops", raw_format))
@@ -587,6 +601,11 @@ def teammate_network_components(spark: SparkSession, raw_dir: str, raw_format: s
     return ratings.teammate_network_components(entries_frame(spark, raw_dir, raw_format))
 
 
+def driver_and_car_strength(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """How much of finishing ahead is owed to each driver and to each team's car of a season."""
+    return strength.driver_and_car_strength(entries_frame(spark, raw_dir, raw_format))
+
+
 def standings_after_each_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Championship place of every driver after each race they entered."""
     return seasons.standings_after_each_race(cumulative_points_by_round(spark, raw_dir, raw_format))

@@ -96,3 +96,29 @@ def standings(
 def top_ranked(df: DataFrame, rank_col: str, k: int) -> DataFrame:
     """Rows ranked ``k`` or better, so ties at the cut are all kept."""
     return df.where(F.col(rank_col) <= k)
+
+
+def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequence[int], bucket: int = 1024) -> DataFrame:
+    """Exact percentiles of whole numbers per key, without sorting any key's rows.
+
+    ``counts`` has ``key``, ``value`` and ``n``, the rows with that value. Percentile p is the
+    value at rank ceil(p * rows / 100). A coarse histogram tells which bucket of values holds
+    each rank, and only those buckets are looked at value by value. Returns the key, ``rows``
+    and one column ``p<percent>`` for each percentile.
+    """
+    binned = counts.withColumn("_bucket", F.floor(F.col(value) / bucket))
+    running = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    histogram = (
+        binned.groupBy(key, "_bucket")
+        .agg(F.sum("n").alias("_held"))
+        .withColumns({"_before": F.coalesce(F.sum("_held").over(running), F.lit(0)), "rows": F.sum("_held").over(Window.partitionBy(key))})
+    )
+    wanted = (
+        histogram.withColumn("_percent", F.explode(F.array(*[F.lit(p) for p in percents])))
+        .withColumn("_rank", F.expr("(_percent * rows + 99) div 100") - F.col("_before"))
+        .where("_rank > 0 and _rank <= _held")
+    )
+    so_far = Window.partitionBy(key, "_percent").orderBy(value)
+    found = binned.join(wanted.select(key, "_bucket", "_percent", "_rank", "rows"), [key, "_bucket"]).withColumn("_upto", F.sum("n").over(so_far))
+    at = found.where(F.col("_upto") >= F.col("_rank"))
+    return at.groupBy(key, "rows").agg(*[F.min(F.when(F.col("_percent") == p, F.col(value))).alias(f"p{p}") for p in percents])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions import race_timestamp, text_to_date
+from pitlane.operators.ranking import exact_percentiles
 
 # Accuracy of the quantile sketch: the rank error is at most about n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -171,3 +172,35 @@ def approx_lap_time_quantiles_per_circuit(
         F.col("qs")[1].alias("p50_ms"),
         F.col("qs")[2].alias("p90_ms"),
     )
+
+
+def lap_time_percentiles_exact_per_race(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile lap times of every race, with those of its circuit."""
+    timed = lap_times.where(F.col("milliseconds").isNotNull()).groupBy("race_id", "milliseconds").agg(F.count("*").alias("n"))
+    per_race = timed.join(races.select("race_id", "circuit_id"), "race_id")
+    per_circuit = per_race.groupBy("circuit_id", "milliseconds").agg(F.sum("n").alias("n"))
+
+    def percentiles(counts: DataFrame, key: str, prefix: str) -> DataFrame:
+        found = exact_percentiles(counts, key, "milliseconds", (10, 50, 90))
+        return found.select(key, F.col("rows").alias(f"{prefix}n"), *[F.col(p).alias(f"{prefix}{p}_ms") for p in ("p10", "p50", "p90")])
+
+    of_races = percentiles(per_race, "race_id", "").join(races.select("race_id", "circuit_id"), "race_id")
+    out = of_races.join(percentiles(per_circuit, "circuit_id", "circuit_"), "circuit_id")
+    names = ("n", "p10_ms", "p50_ms", "p90_ms")
+    return out.select("race_id", "circuit_id", *names, *[f"circuit_{n}" for n in names])
+
+
+LAP_TIME_PERCENTILES_EXACT_PER_RACE_SQL = """
+WITH laps AS (
+    SELECT raceId, circuitId, milliseconds AS ms FROM lap_times JOIN races USING (raceId) WHERE milliseconds IS NOT NULL
+),
+per_race AS (
+    SELECT raceId, circuitId, count(*) AS n, list(ms ORDER BY ms) AS v FROM laps GROUP BY raceId, circuitId
+),
+per_circuit AS (SELECT circuitId, count(*) AS n, list(ms ORDER BY ms) AS v FROM laps GROUP BY circuitId)
+SELECT raceId AS race_id, circuitId AS circuit_id,
+       r.n, r.v[(10 * r.n + 99) // 100] AS p10_ms, r.v[(50 * r.n + 99) // 100] AS p50_ms, r.v[(90 * r.n + 99) // 100] AS p90_ms,
+       c.n AS circuit_n, c.v[(10 * c.n + 99) // 100] AS circuit_p10_ms, c.v[(50 * c.n + 99) // 100] AS circuit_p50_ms,
+       c.v[(90 * c.n + 99) // 100] AS circuit_p90_ms
+FROM per_race r JOIN per_circuit c USING (circuitId)
+"""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions import clock_seconds, digits_to_long
+from pitlane.plans.laps import PLACEHOLDER_DRIVER, lap_positions
 
 PIT_COLUMNS = ("race_id", "driver_id", "stop", "lap", "time", "duration", "milliseconds")
 # Two stops count as simultaneous when their times of day are at most this many seconds apart.
@@ -91,3 +92,63 @@ SELECT a.raceId AS race_id, a.driverId AS driver_a, a.stop AS stop_a, b.driverId
 FROM timed a JOIN timed b ON a.raceId = b.raceId AND a.driverId < b.driverId AND abs(a.sec - b.sec) <= 10
 WHERE a.sec IS NOT NULL AND b.sec IS NOT NULL
 """
+
+
+def undercut_outcomes(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Every attempt to pass the car directly ahead by stopping before it.
+
+    The attacker is one place behind the defender on the lap before its stop. The defender
+    stops later, and the attacker not again until a lap after that. The attempt worked if
+    the attacker is then ahead; that is NULL if the feed does not tell one of the places.
+    Cars filed under the placeholder driver have no known place.
+    """
+    stops = pit_stops.select("race_id", "driver_id", "lap").distinct()
+    places = lap_positions(lap_times.where(F.col("driver_id") != PLACEHOLDER_DRIVER)).where(F.col("position").isNotNull())
+
+    def place(who: str, lap, shift: int = 0) -> DataFrame:
+        """Places by lap; ``shift`` 1 looks the car directly ahead up by the place behind it."""
+        return places.select("race_id", F.col("driver_id").alias(f"{who}_id"), lap, (F.col("position") + shift).alias(f"{who}_place"))
+
+    next_stop = F.lead("lap").over(Window.partitionBy("race_id", "driver_id").orderBy("lap"))
+    attackers = stops.select("race_id", F.col("driver_id").alias("attacker_id"), F.col("lap").alias("attacker_lap"), next_stop.alias("again"))
+    behind = attackers.join(place("attacker", (F.col("lap") + 1).alias("attacker_lap")), ["race_id", "attacker_id", "attacker_lap"])
+    ahead = place("defender", (F.col("lap") + 1).alias("attacker_lap"), 1).withColumnRenamed("defender_place", "attacker_place")
+    answers = stops.select("race_id", F.col("driver_id").alias("defender_id"), F.col("lap").alias("defender_lap"))
+    attempts = (
+        behind.join(ahead, ["race_id", "attacker_lap", "attacker_place"])
+        .join(answers, ["race_id", "defender_id"])
+        .where("defender_lap >= attacker_lap")
+        .groupBy("race_id", "attacker_id", "defender_id", "attacker_lap", "again")
+        .agg(F.min("defender_lap").alias("defender_lap"))
+        .where("defender_lap > attacker_lap and (again is null or again > defender_lap + 1)")
+    )
+    for who in ("attacker", "defender"):
+        after = place(who, (F.col("lap") - 1).alias("defender_lap"))
+        attempts = attempts.join(after, ["race_id", f"{who}_id", "defender_lap"], "left")
+    return attempts.select(
+        "race_id", "attacker_id", "defender_id", "attacker_lap", "defender_lap", (F.col("attacker_place") < F.col("defender_place")).alias("succeeded")
+    )
+
+
+UNDERCUT_OUTCOMES_SQL = """
+WITH stops AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+places AS (
+    SELECT raceId, driverId, lap, min(position) AS place FROM lap_times WHERE driverId <> 1
+    GROUP BY raceId, driverId, lap HAVING min(position) = max(position)
+),
+attempts AS (
+    SELECT a.raceId, a.driverId AS attacker, b.driverId AS defender, a.lap,
+           (SELECT min(s.lap) FROM stops s WHERE s.raceId = a.raceId AND s.driverId = b.driverId AND s.lap >= a.lap) AS answer
+    FROM stops a
+    JOIN places p ON p.raceId = a.raceId AND p.driverId = a.driverId AND p.lap = a.lap - 1
+    JOIN places b ON b.raceId = a.raceId AND b.lap = a.lap - 1 AND b.place = p.place - 1
+)
+SELECT t.raceId AS race_id, attacker AS attacker_id, defender AS defender_id, t.lap AS attacker_lap, answer AS defender_lap,
+       p.place < q.place AS succeeded
+FROM attempts t
+LEFT JOIN places p ON p.raceId = t.raceId AND p.driverId = attacker AND p.lap = answer + 1
+LEFT JOIN places q ON q.raceId = t.raceId AND q.driverId = defender AND q.lap = answer + 1
+WHERE answer > t.lap AND NOT EXISTS (
+    SELECT 1 FROM stops s WHERE s.raceId = t.raceId AND s.driverId = attacker AND s.lap > t.lap AND s.lap <= answer + 1
+)
+"""
