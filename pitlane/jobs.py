@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
 from pitlane.plans import circuits as circuits_plan
-from pitlane.plans import laps, models, pits, presentation, quality, ratings, refresh, seasons, strength, weekend
+from pitlane.plans import attribution, laps, models, pits, presentation, quality, ratings, refresh, seasons, strength, weekend
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir, ship_package
@@ -425,6 +425,12 @@ def lap_time_outliers(spark: SparkSession, raw_dir: str, raw_format: str | None
     return laps.lap_time_outliers(processed(spark, raw_dir, "lap_times", raw_format))
 
 
+def attribute_unassigned_laps(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Every lap with the driver it most likely belongs to where the feed names none."""
+    names = ("lap_times", "results", "pit_stops", "qualifying", "races")
+    return attribution.attribute_unassigned_laps(*[processed(spark, raw_dir, n, raw_format) for n in names])
+
+
 def constructor_pace_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Median lap time of each team in each race, ranked."""
     return laps.constructor_pace_per_race(
