@@ -4,10 +4,11 @@ A suffix index over every byte of a corpus is many times its size, so only chose
 are indexed: in each string of ``length`` bytes, the one whose first bytes hash lowest. The
 choice depends on the string alone, so both places of a repeat choose the same suffix.
 
-The index grows batch by batch. It holds hashes of the suffixes' beginnings, and a new batch is
-joined with every existing level to find shared ones; then levels of equal size merge, so each suffix
-is rewritten a logarithmic number of times. Shared beginnings mark the places worth a
-close look, where every string of ``length`` bytes around the suffix is compared.
+The index grows batch by batch. A batch's suffixes are sorted by their first bytes and
+passed along all existing levels in order, where neighbours that begin alike are found;
+then levels of equal size merge, so each suffix is rewritten a logarithmic number of times.
+Shared beginnings mark the places worth a close look, where every string of ``length`` bytes
+around the suffix is compared.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint6
 BASE = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2**64
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 #: A run of neighbouring strings that choose the same suffix; positions count from the text's start.
-RUN = np.dtype([("key", "<i8"), ("run", "<i8"), ("start", "<i4"), ("last", "<i4"), ("n", "<i4")])
+RUN = np.dtype([("key", f"V{SEED}"), ("run", "<i8"), ("start", "<i4"), ("last", "<i4"), ("n", "<i4")])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -83,8 +85,8 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 def find_runs(text: bytes, length: int = LENGTH) -> np.ndarray:
     """The text's strings of ``length`` bytes, grouped by the suffix they choose.
 
-    Neighbours with the same suffix form a run. ``key`` hashes the suffix's beginning,
-    ``run`` all bytes of the run; ``start`` and ``last`` are the first and last string.
+    Neighbours with the same suffix form a run. ``key`` is the suffix's beginning,
+    ``run`` hashes all bytes of the run; ``start`` and ``last`` are the first and last string.
     Runs that a text repeats come once, with their number in ``n``; besides, each of their
     places comes with ``n`` 0.
     """
@@ -98,7 +100,8 @@ def find_runs(text: bytes, length: int = LENGTH) -> np.ndarray:
         start = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
         last = np.append(start[1:], len(chosen)) - 1
         runs = np.zeros(len(start), RUN)
-        runs["key"] = seeds[chosen[start]].view(np.int64)
+        beginnings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(part, np.uint8), SEED)[chosen[start]]
+        runs["key"] = np.ascontiguousarray(beginnings).view(f"V{SEED}")[:, 0]
         runs["run"] = (rolling.between(start, last + length) + (chosen[start] - start).astype(np.uint64)).view(np.int64)
         runs["start"], runs["last"], runs["n"] = start + origin, last + origin, 1
         found.append(runs)
@@ -111,8 +114,23 @@ def find_runs(text: bytes, length: int = LENGTH) -> np.ndarray:
     return np.concatenate([once, places])
 
 
+def in_order(suffixes: DataFrame) -> DataFrame:
+    """Suffixes sorted by their beginnings; equal ones are neighbours in one task."""
+    return suffixes.select("key").repartitionByRange("key").sortWithinPartitions("key")
+
+
+def like_the_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of suffixes in order, those that begin like the one before."""
+    keys = pa.array([], pa.binary())
+    for batch in batches:
+        keys = pa.concat_arrays([keys, batch.column(0)])
+        same = pc.equal(keys.slice(1), keys.slice(0, max(0, len(keys) - 1)))
+        yield pa.RecordBatch.from_arrays([keys.slice(1).filter(same)], names=["key"])
+        keys = keys.slice(max(0, len(keys) - 1))
+
+
 class SuffixLevels:
-    """Indexes of hashed suffix beginnings, of geometric sizes, stored as Parquet under one folder."""
+    """Sorted arrays of suffix beginnings, of geometric sizes, stored as Parquet under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder, self._written = spark, folder, 0
@@ -122,14 +140,19 @@ class SuffixLevels:
     def _store(self, suffixes: DataFrame) -> DataFrame:
         self._written += 1
         path = f"{self._folder}/level-{self._written}"
-        suffixes.groupBy("key").agg(F.sum("n").alias("n")).sortWithinPartitions("key").write.parquet(path)
-        return self._spark.read.schema("key bigint, n bigint").parquet(path)
+        in_order(suffixes).write.parquet(path)
+        return self._spark.read.schema("key binary").parquet(path)
 
     def add(self, suffixes: DataFrame) -> None:
-        """Index a batch of (key, n): scan it against each level, then merge equal levels."""
-        fresh = self._store(suffixes)
-        self._shared.append(fresh.where("n > 1").select("key"))
-        self._shared += [fresh.join(level, "key", "left_semi").select("key") for _, level in self._levels]
+        """Index a batch of (key, n): pass it along all levels in order, then merge equal levels."""
+        counted = cut_lineage(suffixes.groupBy("key").agg(F.sum("n").alias("n")))
+        self._shared.append(counted.where("n > 1").select("key"))
+        fresh = self._store(counted)
+        if self._levels:
+            together = fresh
+            for _, level in self._levels:
+                together = together.unionByName(level)
+            self._shared.append(cut_lineage(in_order(together).mapInArrow(like_the_last, "key binary")))
         self._levels.append((1, fresh))
         while len(self._levels) > 1 and self._levels[-1][0] == self._levels[-2][0]:
             (size, newer), (_, older) = self._levels.pop(), self._levels.pop()
@@ -152,7 +175,7 @@ def close_look(around: DataFrame, length: int) -> DataFrame:
     their strings are counted instead.
     """
     names = ["key", "run", "since", "until", "string"]
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
+    types = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
 
     def strings(key: np.ndarray, run: np.ndarray, pieces: np.ndarray) -> pa.RecordBatch:
         hashes = [Rolling(piece).every(length).view(np.int64) for piece in pieces]
@@ -188,9 +211,9 @@ def close_look(around: DataFrame, length: int) -> DataFrame:
             columns = [*(zip(*rows) if rows else [()] * 4), [None] * len(rows)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    group = F.when(F.col("hot"), F.col("run")).otherwise(F.col("key")).alias("group")
+    group = F.when(F.col("hot"), F.col("run").cast("string").cast("binary")).otherwise(F.col("key")).alias("group")
     dealt = around.select(group, "key", "run", "hot", "piece").repartition("group").sortWithinPartitions("group")
-    found = cut_lineage(dealt.mapInArrow(look, "key bigint, run bigint, since int, until int, string bigint"))
+    found = cut_lineage(dealt.mapInArrow(look, "key binary, run bigint, since int, until int, string bigint"))
     counted = found.where("string IS NOT NULL")
     repeated = counted.groupBy("key", "string").agg(F.count("*").alias("n")).where("n > 1")
     # Neighbouring strings form one span; a run has fewer strings than ``length``.
@@ -222,10 +245,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, batches: int = BATCHE
                 runs = np.frombuffer(b"".join(blobs), RUN)
                 sizes = [len(b) // RUN.itemsize for b in blobs]
                 owner = pa.array(np.repeat(np.arange(len(ids)), sizes))
-                columns = [pa.array(ids, pa.binary()).take(owner), *(pa.array(np.ascontiguousarray(runs[c])) for c in RUN.names)]
+                keys = pa.Array.from_buffers(pa.binary(SEED), len(runs), [None, pa.py_buffer(runs["key"].tobytes())])
+                columns = [pa.array(ids, pa.binary()).take(owner), keys.cast(pa.binary()), *(pa.array(np.ascontiguousarray(runs[c])) for c in RUN.names[1:])]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(np.repeat(copies, sizes))], names=["text_id", *RUN.names, "copies"])
 
-    runs = packed.mapInArrow(unpack, "text_id binary, key bigint, run bigint, start int, last int, n int, copies bigint")
+    runs = packed.mapInArrow(unpack, "text_id binary, key binary, run bigint, start int, last int, n int, copies bigint")
     index = SuffixLevels(spark, new_run_dir(spark, "suffix-levels"))
     suffixes = runs.where("n > 0").select("key", (F.col("n") * F.col("copies")).alias("n"))
     for batch in range(batches):
