@@ -4,14 +4,15 @@ The lexicon is learned from labelled documents: whole words, and word beginnings
 a family of inflected words. Its terms form a trie. A Levenshtein automaton runs through
 the trie and the text's word together, so one pass over a word finds every term within the
 allowed edits; the states met are kept, which makes an ordinary word cost a few look-ups.
-Each match is then judged by the words around it: inside quotation marks or after a word of
-reporting it counts as quotation, otherwise as abuse. A small logistic model over exact,
+Each match is then judged by the words around it: between an opening and a closing quotation
+mark, or after a word of reporting and a colon, it counts as quotation, otherwise as abuse. A small logistic model over exact,
 misspelled and quoted matches gives the score.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from pitlane.llm.common import id_and_text, map_rows
 
 TRAINING_DOCUMENTS = 8000
-LEXICON_TERMS = 500
 LEAST_DOCUMENTS = 5
 LEAST_RATIO = 8.0
 STEMS = range(3, 9)
@@ -32,14 +32,16 @@ CACHED_STATES = 20_000
 MOST_NEAR = 0.001  # share of clean documents that may hold a near miss of a term that is searched misspelled
 Term = tuple[str, bool, float]  # letters, whether they are a whole word, weight of evidence
 
-WINDOW = 60  # characters looked at on each side of a match
-
 WORD = re.compile(r"\w+")
-QUOTES = "\"“”„«»‹›"
-REPORTING = re.compile(r"\b(said|says|wrote|writes|quote[sd]?|called|calls|word|term|slur|insult)\b", re.IGNORECASE)
+# What is quoted: from an opening mark to the next closing one on the line, or what a word of
+# reporting and a colon lead up to, as far as the sentence goes. Text is in lower case.
+QUOTATION = re.compile(
+    r"""(?<![\w"])"(?=\S)[^"\n]*(?<=\S)"(?!\w)|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|»[^«»\n]*«|‹[^‹›\n]*›"""
+    r"""|\b(?:said|says|wrote|writes|quoted?|quotes|called|calls):[^.!?\n]*"""
+)
 
 
-def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> list[Term]:
+def learn_lexicon(sample: DataFrame) -> list[Term]:
     """Terms that mark label 1, weighed by the logarithm of how much oftener they occur there, from a sample with ``text`` and ``label``.
 
     Every word and word beginning is counted once per document and label. A term must occur
@@ -63,8 +65,7 @@ def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> list[Term]:
         .where((F.col("toxic") >= LEAST_DOCUMENTS) & (in_toxic / in_clean >= LEAST_RATIO) & (F.col("term") != "$"))
         .withColumn("weight", F.log(in_toxic / in_clean))
         .orderBy(F.desc("toxic"), F.length("term"), "term")
-        .limit(20 * most)
-        .collect()
+        .collect()  # the sample is bounded
     )
     chosen: dict[str, tuple[float, float]] = {}
     beside: list[Term] = []
@@ -77,8 +78,7 @@ def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> list[Term]:
             continue
         for c in shorter:
             del chosen[c]
-        if len(chosen) < most:
-            chosen[term] = evidence, row["weight"]
+        chosen[term] = evidence, row["weight"]
     return [(t.removesuffix("$"), t.endswith("$"), weight) for t, (_, weight) in chosen.items()] + beside
 
 
@@ -226,16 +226,16 @@ class Matcher:
         known.update((w, match(w)) for w in distinct.difference(known))
         uses: set[tuple[str, bool]] = set()
         if any(map(known.__getitem__, distinct)):
-            uses = {(m[0], is_quoted(lower, *m.span())) for m in WORD.finditer(lower) if known[m[0]]}
+            quotations = [m.span() for m in QUOTATION.finditer(lower)]
+            uses = {(m[0], is_within(quotations, m.start())) for m in WORD.finditer(lower) if known[m[0]]}
         exact, fuzzy = (sum(known[word][k] for word, quoted in uses if not quoted) for k in (0, 1))
         return float(exact), float(fuzzy), float(sum(sum(known[word]) for word, quoted in uses if quoted)), len(words)
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether quotation marks enclose the word, or a word of reporting leads up to it."""
-    before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
-    opened = max(before.rfind(q) for q in QUOTES) > max(before.rfind(". "), before.rfind("\n"))
-    return opened and any(q in after.split("\n")[0] for q in QUOTES) or bool(REPORTING.search(before[-WINDOW // 2 :]))
+def is_within(spans: list[tuple[int, int]], place: int) -> bool:
+    """Whether one of the sorted, separate spans holds the place."""
+    last = bisect_right(spans, (place, len(spans) and spans[-1][1])) - 1
+    return last >= 0 and place < spans[last][1]
 
 
 def inputs(exact: np.ndarray, fuzzy: np.ndarray, quoted: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -288,7 +288,7 @@ def ordinary_when_misspelled(sample: DataFrame, terms: list[Term]) -> frozenset[
 
 def match(docs: DataFrame, terms: list[Term], keep: str = "", as_spelled: frozenset[str] = frozenset()) -> DataFrame:
     """``doc_id``, the weights of ``exact``, ``fuzzy`` and ``quoted`` matches, ``words``, and column ``keep``."""
-    shared = docs.sparkSession.sparkContext.broadcast((terms, as_spelled))  # short terms, at most 20 * LEXICON_TERMS
+    shared = docs.sparkSession.sparkContext.broadcast((terms, as_spelled))  # no more terms than the bounded sample has words
 
     def start():
         matcher = Matcher(*shared.value)

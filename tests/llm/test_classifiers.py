@@ -99,3 +99,7 @@ def test_quotation_counts_apart_from_abuse():
     assert matcher.evidence("You are an idiot, truly an idi0t.")[:3] == (5.0, 5.0, 0.0)
     assert matcher.evidence('They wrote "what an idiot" on the wall.')[:3] == (0.0, 0.0, 5.0)
     assert matcher.evidence("A fine day.")[:3] == (0.0, 0.0, 0.0)
+    quoted = ["„So ein idiot“, stand da.", "Il crie « idiot » et part.", "She wrote: what an idiot he was.", 'An "idiot", they say.', "»idiot« and ‹idiot›", "“Idiot!” he yelled."]
+    abuse = ['"Go away" you idiot "now".', "I said you idiot, get lost.", "In short, the word is out, idiot.", 'You idiot "', 'Size 5" or 6", idiot, is 7" too', "«Va» idiot «ici»", '"one\nidiot"']
+    assert all(matcher.evidence(text)[:3] == (0.0, 0.0, 5.0) for text in quoted)
+    assert all(matcher.evidence(text)[:3] == (5.0, 0.0, 0.0) for text in abuse)
