@@ -8,23 +8,20 @@ car to its group's least id.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pitlane.operators.graph import connected_components, cut_lineage, star_links
-from pitlane.session import ship_package
 
 ELO_START = 1500.0
 ELO_K = 32.0
+ELO_TOLERANCE = 1e-9
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-12
-# PageRank rounds computed between convergence checks (and lineage cuts). Adaptive
+# Rounds computed between convergence checks (and lineage cuts). Adaptive
 # execution re-plans the rest of a query after every stage, so a long chain of rounds in
 # one plan costs more than the extra checkpoints of short ones.
-PAGERANK_ROUNDS_PER_CHECK = 4
+ROUNDS_PER_CHECK = 4
 # Largest number of drivers whose score vector (16 bytes a driver) is broadcast.
 PAGERANK_BROADCAST_MAX_DRIVERS = 1_000_000
 
@@ -98,11 +95,11 @@ def driver_pagerank(entries: DataFrame, tolerance: float = PAGERANK_TOLERANCE, m
     rounds = 0
     while rounds < max_rounds:
         prev = x
-        for _ in range(PAGERANK_ROUNDS_PER_CHECK - 1):
+        for _ in range(ROUNDS_PER_CHECK - 1):
             prev = one_round(prev)
         prev = cut_lineage(prev)
         block = cut_lineage(one_round(prev).join(prev.withColumnRenamed("x", "prev_x"), "driver_id"))
-        rounds += PAGERANK_ROUNDS_PER_CHECK
+        rounds += ROUNDS_PER_CHECK
         x = block.select("driver_id", "x")
         moved, total = block.agg(F.max(F.abs(F.col("x") - F.col("prev_x"))), F.sum("x")).first()
         if moved is None or moved <= tolerance * total:
@@ -110,57 +107,41 @@ def driver_pagerank(entries: DataFrame, tolerance: float = PAGERANK_TOLERANCE, m
     raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 
-ELO_OUTPUT = StructType(
-    [StructField("driver_id", LongType()), StructField("rating", DoubleType()), StructField("races", LongType())]
-)
-
-
-def _replay_elo(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one group of races in order; all updates of a race use pre-race ratings."""
-    pdf = pdf.sort_values(["race_date_key", "race_id", "driver_id"], kind="stable")
-    ratings: dict[int, float] = {}
-    races: dict[int, int] = {}
-    for _, race in pdf.groupby(["race_date_key", "race_id"], sort=False):
-        ids = race["driver_id"].to_numpy()
-        place = race["place"].to_numpy(dtype="float64")
-        for d in ids:
-            races[d] = races.get(d, 0) + 1
-        n = len(ids)
-        if n < 2:
-            continue
-        r = np.array([ratings.get(d, ELO_START) for d in ids])
-        expected = 1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))
-        score = np.where(place[:, None] < place[None, :], 1.0, np.where(place[:, None] == place[None, :], 0.5, 0.0))
-        np.fill_diagonal(expected, 0.0)
-        np.fill_diagonal(score, 0.0)
-        r = r + (ELO_K / (n - 1)) * (score - expected).sum(axis=1)
-        for d, v in zip(ids, r):
-            ratings[d] = float(v)
-    ids = list(races)
-    return pd.DataFrame(
-        {"driver_id": ids, "rating": [ratings.get(d, ELO_START) for d in ids], "races": [races[d] for d in ids]}
-    )
-
-
-def driver_elo_ratings(entries: DataFrame) -> DataFrame:
+def driver_elo_ratings(entries: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Elo ratings after replaying every race as pairwise contests in date order.
 
-    Ratings are sequential in time, but races only interact through the drivers they
-    share, so drivers split into independent groups: connected components of the graph
-    linking drivers who raced each other. Each group is replayed in its own task, in race
-    order, with the race's n x n contests vectorised. A group is as large as the connected
-    field it represents; a single worldwide field is one task (see the notes).
+    A race's updates depend on its drivers' ratings before it, and those on earlier races.
+    So all races are rated at once from assumed ratings, each driver's updates are summed in
+    race order, and the sums are the next assumption. Since each update moves only later
+    ratings, and by little, the rounds settle on the exact replay. A group holds one
+    race or one driver's races, never the whole history.
     """
-    ship_package(entries.sparkSession)
     places = race_places(entries)
-    links = star_links(places.select("race_id", "driver_id"), ["race_id"], "driver_id")
-    nodes = places.select(F.col("driver_id").alias("id")).distinct()
-    groups = connected_components(nodes, links).withColumnRenamed("id", "driver_id")
-    keyed = places.join(groups, "driver_id").select(
-        "label",
-        "race_id",
-        "driver_id",
-        F.coalesce(F.datediff("race_date", F.lit("1900-01-01")), F.lit(10**7)).cast("long").alias("race_date_key"),
-        F.col("place").cast("double").alias("place"),
-    )
-    return keyed.groupBy("label").applyInPandas(_replay_elo, ELO_OUTPUT)
+    day = F.coalesce("race_date", F.lit("9999-12-31").cast("date")).alias("day")
+    state = cut_lineage(places.select("race_id", day, "driver_id", "place", F.lit(ELO_START).alias("before")))
+
+    def against(car: Column, cars: Column) -> Column:
+        """What one car wins or loses against all others of its race."""
+
+        def contest(other: Column) -> Column:
+            result = F.when(car["place"] < other["place"], 1.0).when(car["place"] == other["place"], 0.5).otherwise(0.0)
+            return F.when(car["driver_id"] == other["driver_id"], 0.0).otherwise(result - 1 / (1 + F.pow(F.lit(10.0), (other["before"] - car["before"]) / 400)))
+
+        total = F.aggregate(cars, F.lit(0.0), lambda so_far, other: so_far + contest(other))
+        return F.when(F.size(cars) > 1, ELO_K / (F.size(cars) - 1) * total).otherwise(0.0)
+
+    earlier = Window.partitionBy("driver_id").orderBy("day", "race_id").rowsBetween(Window.unboundedPreceding, -1)
+
+    def one_round(state: DataFrame) -> DataFrame:
+        races = state.groupBy("race_id", "day").agg(F.collect_list(F.struct("driver_id", "place", "before")).alias("cars"))
+        gains = races.select("race_id", "day", F.explode(F.transform("cars", lambda car: F.struct(car.alias("car"), against(car, F.col("cars")).alias("gain")))).alias("x"))
+        rated = gains.select("race_id", "day", "x.car.*", "x.gain").withColumnRenamed("before", "assumed")
+        return rated.withColumn("before", F.lit(ELO_START) + F.coalesce(F.sum("gain").over(earlier), F.lit(0.0)))
+
+    for _ in range(0, max_rounds, ROUNDS_PER_CHECK):
+        for _ in range(ROUNDS_PER_CHECK - 1):
+            state = one_round(state)
+        state = cut_lineage(one_round(state))
+        if (state.agg(F.max(F.abs(F.col("before") - F.col("assumed")))).first()[0] or 0.0) <= ELO_TOLERANCE:
+            return state.groupBy("driver_id").agg((F.lit(ELO_START) + F.sum("gain")).alias("rating"), F.count("*").alias("races"))
+    raise RuntimeError(f"ratings did not settle in {max_rounds} rounds")

@@ -7,16 +7,12 @@ aggregation, over one row per competitor and season.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from pitlane.operators.graph import cut_lineage
 from pitlane.operators.ranking import rank_by_values, rank_within, top_ranked
 from pitlane.plans.entries import DRIVER_NAMES_SQL, ENTRIES_SQL
-from pitlane.session import ship_package
-
 
 
 def points_or_zero():
@@ -537,83 +533,48 @@ GROUP BY a.race_year, a.constructorId, a.driverId, b.driverId
 """
 
 
-STANDING_OUTPUT = StructType(
-    [
-        StructField("race_year", IntegerType()),
-        StructField("race_id", LongType()),
-        StructField("driver_id", LongType()),
-        StructField("cumulative_points", DoubleType()),
-        StructField("standing", IntegerType()),
-    ]
-)
-
-
-def _season_standings(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Standings after every race of one season from its running totals.
-
-    A driver's total holds from their race until their next race; the standing of a row
-    is 1 + the number of other totals in force at that race that are greater. A sweep in
-    season order keeps the totals in force in a Fenwick tree over value ranks, so each row
-    costs O(log n) instead of a comparison with every other driver.
-    """
-    pdf = pdf.sort_values(["t", "driver_id"], kind="stable").reset_index(drop=True)
-    values = np.unique(pdf["cumulative_points"].to_numpy(dtype="float64"))
-    rank = np.searchsorted(values, pdf["cumulative_points"].to_numpy(dtype="float64"))
-    tree = np.zeros(len(values) + 1, dtype=np.int64)
-
-    def add(i: int, delta: int) -> None:
-        i += 1
-        while i < len(tree):
-            tree[i] += delta
-            i += i & -i
-
-    def count_upto(i: int) -> int:
-        i += 1
-        total = 0
-        while i > 0:
-            total += tree[i]
-            i -= i & -i
-        return int(total)
-
-    current: dict[int, int] = {}
-    active = 0
-    standing = np.zeros(len(pdf), dtype=np.int64)
-    ts = pdf["t"].to_numpy()
-    drivers = pdf["driver_id"].to_numpy()
-    start = 0
-    while start < len(pdf):
-        end = start
-        while end < len(pdf) and ts[end] == ts[start]:
-            end += 1
-        for i in range(start, end):
-            d = int(drivers[i])
-            if d in current:
-                add(current[d], -1)
-                active -= 1
-            current[d] = int(rank[i])
-            add(current[d], 1)
-            active += 1
-        for i in range(start, end):
-            standing[i] = 1 + active - count_upto(int(rank[i]))
-        start = end
-    out = pdf[["race_year", "race_id", "driver_id", "cumulative_points"]].copy()
-    out["standing"] = standing.astype("int32")
-    return out
-
-
 def standings_after_each_race(cumulative: DataFrame) -> DataFrame:
     """Championship place of each driver after every race they entered.
 
-    ``cumulative`` is ``cumulative_points_by_round`` output. Seasons are independent, so
-    each season is swept in its own task (see ``_season_standings``).
+    ``cumulative`` is ``cumulative_points_by_round`` output. A place is one more than the
+    number of greater totals in force. Every change of a total takes the old value out and
+    puts the new one in, and the values of a season form a binary tree: a change counts in
+    one node per level, and all values above a total make up at most one node per level. So
+    the answer is a sum of running counts per node, first over days and then within the
+    day. No task holds a season.
     """
-    ship_package(cumulative.sparkSession)
-    order = Window.partitionBy("race_year").orderBy(F.col("race_date").asc_nulls_last(), F.col("race_id"))
-    races = cumulative.select("race_year", "race_id", "race_date").distinct().withColumn("t", F.dense_rank().over(order))
-    keyed = cumulative.join(races.select("race_id", "t"), "race_id").select(
-        "race_year", "race_id", "driver_id", "cumulative_points", "t"
+    day = F.coalesce("race_date", F.lit("9999-12-31").cast("date")).alias("day")
+    by_value = Window.partitionBy("race_year").orderBy("cumulative_points")
+    values = cumulative.select("race_year", "cumulative_points").distinct().withColumn("value", F.row_number().over(by_value) - 1)
+    placed = cumulative.select("race_year", "race_id", day, "driver_id", "cumulative_points").join(values, ["race_year", "cumulative_points"])
+    last_value = F.lag("value").over(Window.partitionBy("race_year", "driver_id").orderBy("day", "race_id"))
+    placed = cut_lineage(placed.withColumn("old", last_value))
+    depth = (placed.agg(F.max("value")).first()[0] or 0).bit_length() + 1
+
+    level = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("level")
+    race, node = ["race_year", "day", "race_id"], ["race_year", "level", "node"]
+    gone = placed.where("old is not null").select(*race, F.col("old").alias("value"), F.lit(-1).alias("change"))
+    changes = (
+        placed.select(*race, "value", F.lit(1).alias("change")).unionByName(gone)
+        .select(*race, "value", "change", level)
+        .groupBy(*race, "level", F.expr("shiftright(value, level)").alias("node"))
+        .agg(F.sum("change").alias("change"))
+    )
+    above = (
+        placed.select(*race, "driver_id", "cumulative_points", "value", level)
+        .where("shiftright(value, level) % 2 = 0")
+        .select(*race, "level", (F.expr("shiftright(value, level)") + 1).alias("node"), F.lit(0).cast("long").alias("change"), "driver_id", "cumulative_points")
+    )
+    both = above.unionByName(changes, allowMissingColumns=True)
+    earlier = Window.partitionBy(*node).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy(*node, "day").agg(F.sum("change").alias("_of_day")).withColumn("_before", F.coalesce(F.sum("_of_day").over(earlier), F.lit(0)))
+    so_far = both.withColumn("_today", F.sum("change").over(Window.partitionBy(*node, "day").orderBy("race_id"))).where("driver_id is not null")
+    greater = F.sum(F.col("_today") + F.col("_before"))
+    return (
+        so_far.join(days, [*node, "day"])
+        .groupBy("race_year", "race_id", "driver_id", "cumulative_points")
+        .agg((1 + greater).cast("int").alias("standing"))
     )
-    return keyed.groupBy("race_year").applyInPandas(_season_standings, STANDING_OUTPUT)
 
 
 _STANDINGS_TAIL = """

@@ -10,8 +10,6 @@ from pitlane import blocks, jobs
 
 # Jobs whose plans run Python inside tasks, and why.
 PYTHON_JOBS = {
-    "driver_elo_ratings",  # ordered Elo replay per connected field of drivers
-    "standings_after_each_race",  # standings sweep per season
     "attribute_unassigned_laps",  # lap-by-lap tracking of cars within a race
     "namesake_drivers",  # Unicode normalisation of names
 }
