@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import xxhash
@@ -24,6 +25,7 @@ BITS = 64
 BLOCK_BITS = 8
 RADIUS = 23  # far above what windows of similarity 0.8 show
 ITEMS_AT_ONCE = 20_000
+STRETCH = 20_000  # words of a text whose windows are fingerprinted at a time, 64 running sums each
 WORD = re.compile(r"\w+")
 MASK = (1 << 22) - 1
 
@@ -110,12 +112,13 @@ class ItemIndex:
             hashes = combine(word_hashes, size)
             hits = np.flatnonzero(self._present[hashes & np.uint64(MASK)])
             hits = [(p, numbers) for p in hits.tolist() if (numbers := self._by_shingle.get(int(hashes[p])))]
-            if hits:
-                self._windows(words, hashes, size, hits, found)
+            weights = shingle_weights(words, size) if hits else None
+            for _, stretch in groupby(hits, lambda hit: hit[0] // STRETCH):
+                self._windows(len(words), hashes, weights, size, list(stretch), found)
         return [(self.items[n][0], *found[n]) for n in sorted(found)]
 
-    def _windows(self, words: list[str], hashes: np.ndarray, size: int, hits: list, found: dict) -> None:
-        weights = shingle_weights(words, size)
+    def _windows(self, n_words: int, hashes: np.ndarray, weights: np.ndarray, size: int, hits: list, found: dict) -> None:
+        """Compare every window that holds one of the hits."""
         low, high = hits[0][0], hits[-1][0]
         by_length: dict[int, set[int]] = defaultdict(set)
         for position, numbers in hits:
@@ -133,7 +136,7 @@ class ItemIndex:
                     for n in near:
                         alike = similarity(self._weighed[n], window)
                         if alike >= SIMILARITY and alike > found.get(n, (0,))[0]:
-                            found[n] = alike, start, min(start + length + size - 1, len(words))
+                            found[n] = alike, start, min(start + length + size - 1, n_words)
 
 
 def weigh(hashes: np.ndarray, weights: np.ndarray) -> Counter:
