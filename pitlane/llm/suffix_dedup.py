@@ -5,8 +5,9 @@ are indexed: in each string of ``length`` bytes, the one whose first bytes hash
 choice depends on the string alone, so both places of a repeat choose the same suffix.
 
 The index grows batch by batch. A batch's suffixes are sorted by their first bytes and
-passed along all existing levels in order, where neighbours that begin alike are found;
-then levels of equal size merge, so each suffix is rewritten a logarithmic number of times.
+passed along all existing levels in order, where neighbours that begin alike are found.
+Levels of equal size merge before the next batch comes, so each suffix is rewritten a
+logarithmic number of times.
 Shared beginnings mark the places worth a close look, where every string of ``length`` bytes
 around the suffix is compared.
 """
@@ -144,7 +145,10 @@ class SuffixLevels:
         return self._spark.read.schema("key binary").parquet(path)
 
     def add(self, suffixes: DataFrame) -> None:
-        """Index a batch of (key, n): pass it along all levels in order, then merge equal levels."""
+        """Index a batch of (key, n): merge equal levels, then pass it along all of them in order."""
+        while len(self._levels) > 1 and self._levels[-1][0] == self._levels[-2][0]:
+            (size, newer), (_, older) = self._levels.pop(), self._levels.pop()
+            self._levels.append((2 * size, self._store(newer.unionByName(older))))
         counted = cut_lineage(suffixes.groupBy("key").agg(F.sum("n").alias("n")))
         self._shared.append(counted.where("n > 1").select("key"))
         fresh = self._store(counted)
@@ -154,9 +158,6 @@ class SuffixLevels:
                 together = together.unionByName(level)
             self._shared.append(cut_lineage(in_order(together).mapInArrow(like_the_last, "key binary")))
         self._levels.append((1, fresh))
-        while len(self._levels) > 1 and self._levels[-1][0] == self._levels[-2][0]:
-            (size, newer), (_, older) = self._levels.pop(), self._levels.pop()
-            self._levels.append((2 * size, self._store(newer.unionByName(older))))
 
     def shared(self) -> DataFrame:
         """Every ``key`` met in two places so far."""
