@@ -131,7 +131,7 @@ def like_the_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class SuffixLevels:
-    """Sorted arrays of suffix beginnings, of geometric sizes, stored as Parquet under one folder."""
+    """Suffix beginnings in levels of geometric sizes; merged levels are stored in order under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder, self._written = spark, folder, 0
@@ -151,9 +151,8 @@ class SuffixLevels:
             self._levels.append((2 * size, self._store(newer.unionByName(older))))
         counted = cut_lineage(suffixes.groupBy("key").agg(F.sum("n").alias("n")))
         self._shared.append(counted.where("n > 1").select("key"))
-        fresh = self._store(counted)
+        fresh = together = counted.select("key")
         if self._levels:
-            together = fresh
             for _, level in self._levels:
                 together = together.unionByName(level)
             self._shared.append(cut_lineage(in_order(together).mapInArrow(like_the_last, "key binary")))
