@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents (an id column and a tex
 - ``token_counts``: token totals through word-length tables.
 - ``toxicity``: misspelling-proof lexicon matches weighed by their context.
 - ``bpe``: byte-level BPE encoding and decoding through a word automaton.
+- ``url_filter``: pages let through or blocked by rules on host and path.
+- ``hard_negatives``: similar vectors of other labels, found through segment summaries.
+- ``collocations``: phrases whose words belong together, per language.
 
-``queries`` applies each to the ``documents`` table of a folder.
+``queries`` applies each to the tables of a folder.
 """
