@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
 from pitlane.plans import circuits as circuits_plan
-from pitlane.plans import attribution, laps, models, pits, presentation, quality, ratings, refresh, seasons, strength, weekend
+from pitlane.plans import attribution, features, incidents, laps, models, pits, presentation, quality, ratings, refresh, seasons, strength, weekend
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir, ship_package
@@ -452,6 +452,18 @@ def position_at_pit_stop(spark: SparkSession, raw_dir: str, raw_format: str | No
     )
 
 
+def close_battles(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Fights on track: two cars within a second of each other for three laps or more."""
+    return incidents.close_battles(processed(spark, raw_dir, "lap_times", raw_format))
+
+
+def slowed_race_phases(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Phases when the whole field was slowed, and how many cars used them to stop."""
+    return incidents.slowed_race_phases(
+        processed(spark, raw_dir, "lap_times", raw_format), processed(spark, raw_dir, "pit_stops", raw_format)
+    )
+
+
 def pit_stop_summary_per_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Per race: stops, cars, mean and fastest stop."""
     return pits.pit_stop_summary_per_race(processed(spark, raw_dir, "pit_stops", raw_format))
@@ -536,6 +548,11 @@ def repeated_rows_report(spark: SparkSession, raw_dir: str, raw_format: str | No
     return quality.repeated_rows_report(_delivered_tables(spark, raw_dir, raw_format))
 
 
+def profile_raw_tables(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Missing, placeholder and distinct values and the range of every raw column."""
+    return quality.profile_raw_tables(_delivered_tables(spark, raw_dir, raw_format))
+
+
 def inactive_drivers(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Drivers on file without any result."""
     t = _raw_tables(spark, raw_dir, raw_format, ("drivers", "results"))
@@ -625,6 +642,13 @@ def title_clinch_race(spark: SparkSession, raw_dir: str, raw_format: str | None
 # ---------------------------------------------------------------- models
 
 
+def entry_features_before_race(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """What was known of each entry's driver and team before the race."""
+    return features.entry_features_before_race(
+        entries_frame(spark, raw_dir, raw_format), processed(spark, raw_dir, "qualifying", raw_format)
+    )
+
+
 def points_finish_model(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
     """Probability of a points finish for entries from 2015 on, trained on earlier seasons."""
     ship_package(spark)

@@ -1,5 +1,5 @@
 """Data-quality jobs over the raw deliveries: validation with quarantine, referential
-integrity, repeated rows, drivers without results and namesake drivers.
+integrity, column profiles, repeated rows, drivers without results and namesake drivers.
 
 Raw tables are used as delivered (camelCase names). Counting jobs aggregate first and join
 the small aggregates afterwards, so a hot key (such as placeholder driver 1 in the lap
@@ -8,13 +8,19 @@ feed) collapses map-side instead of flooding one join task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from pitlane.operators.expand import expand_counts
 from pitlane.session import ship_package
+from pitlane.sources.schemas import RAW_SCHEMAS
+
+# Texts with which a delivery fills in for a missing value.
+PLACEHOLDERS = ("\\N", "")
 
 # Failure reasons of a raw results row, in output (sorted) order.
 REASONS = ("null_points", "repeat", "unknown_constructor", "unknown_driver", "unknown_race")
@@ -181,6 +187,81 @@ REPEATED_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
 )
 
 
+def profile_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: missing, placeholder and padded values, how many differ, the most
+    frequent one's rows, and the range.
+
+    Every figure follows from the number of rows per distinct value, so the rows are counted
+    per value once and all figures are drawn from those counts; a value that fills a column
+    costs one row per task. Struct fields count as columns of their own. A column of an empty
+    table still gives a row.
+    """
+    counts, columns = [], []
+    for table, df in tables.items():
+        values = []
+        for name, kind in _leaves(df.schema):
+            value = F.col(name)
+            number = value.cast("double") if isinstance(kind, NumericType) else F.lit(None).cast("double")
+            values.append(F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"), number.alias("number")))
+            columns.append((table, name, isinstance(kind, StringType), isinstance(kind, NumericType)))
+        counts.append(df.select(F.lit(table).alias("table_name"), F.inline(F.array(*values))).groupBy("table_name", "column_name", "value", "number").agg(F.count(F.lit(1)).alias("n")))
+    of_values = reduce(DataFrame.unionByName, counts)
+    kinds = tables[next(iter(tables))].sparkSession.createDataFrame(columns, "table_name string, column_name string, is_text boolean, is_number boolean")
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    value, is_text = F.col("value"), F.col("is_text")
+    placeholder = is_text & value.isin(*PLACEHOLDERS)
+    shown = F.when(~F.col("is_number") & ~placeholder, value)
+    return (
+        F.broadcast(kinds)  # one row per column of the tables
+        .join(of_values, ["table_name", "column_name"], "left")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+            rows(value.isNull()).alias("nulls"),
+            rows(placeholder).alias("placeholders"),
+            rows(is_text & (value.startswith(" ") | value.endswith(" "))).alias("padded"),
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.max(F.when(value.isNotNull(), F.col("n"))), F.lit(0)).alias("top_count"),
+            F.min("number").alias("min_number"),
+            F.max("number").alias("max_number"),
+            F.min(shown).alias("min_text"),
+            F.max(shown).alias("max_text"),
+        )
+    )
+
+
+def _leaves(fields: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
+    """Dotted names and types of all columns, struct fields in place of their struct."""
+    found = []
+    for f in fields:
+        inner = isinstance(f.dataType, StructType)
+        found += _leaves(f.dataType, f"{prefix}{f.name}.") if inner else [(prefix + f.name, f.dataType)]
+    return found
+
+
+def _profile_sql(table: str, column: str, kind: DataType) -> str:
+    text, number = isinstance(kind, StringType), isinstance(kind, NumericType)
+    ends = "count(*) FILTER (v LIKE ' %' OR v LIKE '% ')" if text else "0"
+    missing = "count(*) FILTER (v IN ('\\N', ''))" if text else "0"
+    shown = "CASE WHEN v NOT IN ('\\N', '') THEN v END" if text else "CAST(v AS VARCHAR)"
+    bounds = ("CAST(min(v) AS DOUBLE)", "CAST(max(v) AS DOUBLE)", "NULL", "NULL") if number else ("NULL", "NULL", f"min({shown})", f"max({shown})")
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows, count(*) - count(v) AS nulls,
+       {missing} AS placeholders, {ends} AS padded, count(DISTINCT v) AS distinct_values,
+       (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})) AS top_count,
+       {bounds[0]} AS min_number, {bounds[1]} AS max_number, {bounds[2]} AS min_text, {bounds[3]} AS max_text
+FROM (SELECT {column} AS v FROM {table})"""
+
+
+PROFILE_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    _profile_sql(table, column, StringType() if column in ("q1", "q2", "q3") else kind)  # session times are delivered as text
+    for table in RAW_TABLES
+    for column, kind in _leaves(RAW_SCHEMAS[table])
+)
+
+
 def inactive_drivers(drivers: DataFrame, results: DataFrame) -> DataFrame:
     """Drivers on file (one row per id) that appear in no results row."""
     ids = drivers.dropDuplicates(["driverId"]).select(
@@ -234,6 +315,7 @@ FROM keyed GROUP BY name_key HAVING count(*) >= 2
 __all__ = [
     "inactive_drivers",
     "namesake_drivers",
+    "profile_raw_tables",
     "referential_integrity_report",
     "repeated_rows_report",
     "validate_raw_results",
