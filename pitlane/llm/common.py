@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,15 +101,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[l
 def frequent_words(docs: DataFrame, split: Callable[[str], Iterable], top: int, longest: int = 32) -> list:
     """About the ``top`` most frequent words of all texts, most frequent first.
 
-    Every task counts the words of its rows and passes on one summary of fixed size;
-    summaries meet in a few merging tasks and then here. No word is shuffled, and what
-    arrives holds at most ``top`` words per merging task. Counts of rare words may be
+    Every task counts the words of its rows and passes on its ``top`` best; Spark adds these
+    up by word. Words that few rows hold never leave their task. Counts of rare words may be
     short, which callers allow for: they use the list to save work, never to decide.
     """
-    merging_tasks, most = 8, 8 * top
-
-    def prune(counts: Counter) -> Counter:
-        return Counter(dict(counts.most_common(most // 2))) if len(counts) > most else counts
+    most = 8 * top
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -118,34 +113,12 @@ def frequent_words(docs: DataFrame, split: Callable[[str], Iterable], top: int,
             for start in range(0, batch.num_rows, 64):
                 for text in batch.column(0).slice(start, 64).to_pylist():
                     counts.update(split(text))
-                counts = prune(counts)
-        yield summary(counts, TaskContext.get().partitionId())
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for words, numbers in zip(batch.column(1), batch.column(2)):
-                for word, n in zip(words.as_py(), numbers.as_py()):
-                    counts[word] += n
-                counts = prune(counts)
-        yield summary(counts, 0)
-
-    def summary(counts: Counter, task: int) -> pa.RecordBatch:
-        best = [(w, n) for w, n in counts.most_common(top) if len(w) <= longest]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([task], pa.int32()),
-                pa.array([[w for w, _ in best]], pa.list_(pa.string())),
-                pa.array([[n for _, n in best]], pa.list_(pa.int64())),
-            ],
-            names=["task", "words", "counts"],
-        )
+                if len(counts) > most:
+                    counts = Counter(dict(counts.most_common(most // 2)))
+        best = [(word, n) for word, n in counts.most_common(top) if len(word) <= longest]
+        columns = [pa.array([word for word, _ in best], pa.string()), pa.array([n for _, n in best], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "n"])
 
     ship_package(docs.sparkSession)
-    schema = "task int, words array<string>, counts array<bigint>"
-    merged = docs.select("text").mapInArrow(count, schema).repartition(merging_tasks, "task").mapInArrow(merge, schema)
-    total: Counter = Counter()
-    for row in merged.toLocalIterator():
-        for word, n in zip(row["words"], row["counts"]):
-            total[word] += n
-    return [word for word, _ in sorted(total.items(), key=lambda x: (-x[1], x[0]))[:top]]
+    words = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return [row["word"] for row in words.orderBy(F.desc("n"), "word").limit(top).collect()]
