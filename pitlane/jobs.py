@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlane.plans import entries as entries_plan
 from pitlane.plans import ingest as ingest_plan
 from pitlane.plans import circuits as circuits_plan
-from pitlane.plans import attribution, features, incidents, laps, models, pits, presentation, quality, ratings, refresh, seasons, strength, weekend
+from pitlane.plans import attribution, features, incidents, laps, models, odds, pits, presentation, quality, ratings, refresh, seasons, strength, weekend
 from pitlane.plans import qualifying as qualifying_plan
 from pitlane.plans import races as races_plan
 from pitlane.session import new_run_dir, ship_package
@@ -639,6 +639,11 @@ def title_clinch_race(spark: SparkSession, raw_dir: str, raw_format: str | None
     return seasons.title_clinch_race(entries_frame(spark, raw_dir, raw_format))
 
 
+def season_title_odds(spark: SparkSession, raw_dir: str, raw_format: str | None = RAW_FORMAT) -> DataFrame:
+    """Each driver's chance of the title at half-season."""
+    return odds.season_title_odds(entries_frame(spark, raw_dir, raw_format), processed(spark, raw_dir, "races", raw_format))
+
+
 # ---------------------------------------------------------------- models
 
 

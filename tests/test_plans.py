@@ -12,6 +12,7 @@ from pitlane import blocks, jobs
 PYTHON_JOBS = {
     "attribute_unassigned_laps",  # lap-by-lap tracking of cars within a race
     "namesake_drivers",  # Unicode normalisation of names
+    "season_title_odds",  # repeatable random draws
 }
 
 # Building blocks, plan helpers and jobs that take more than the raw folder.
