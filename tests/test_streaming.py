@@ -5,9 +5,11 @@ separate files so that each becomes its own micro-batch.
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pitlane import jobs
 from pitlane.streaming import jobs as stream_jobs
 from pitlane.streaming import live
 from support import assert_same_rows, duck
@@ -77,6 +79,32 @@ def test_lap_ingest_exactly_once_across_restarts(spark, tmp_path, lap_table):
     assert [tuple(x if x is not None else None for x in r) for r in got] == want
 
 
+@pytest.fixture(params=[1, 3])
+def folders(request, tmp_path):
+    """A raw zone whose tables are folders of one or several files."""
+    files = request.param
+    laps = pa.table({
+        "raceId": pa.array([7] * 6 + [8] * 3, pa.int64()), "driverId": pa.array([2, 3] * 4 + [2], pa.int64()),
+        "lap": pa.array([1, 1, 2, 2, 3, 3, 1, 1, 2], pa.int32()), "position": pa.array([1, 2] * 4 + [1], pa.int32()),
+        "time": ["1:30.000"] * 9, "milliseconds": pa.array([90_000 + n for n in range(9)], pa.int32()),
+    })
+    stops = pa.table({
+        "raceId": pa.array([7, 7, 8], pa.int64()), "driverId": pa.array([2, 3, 2], pa.int64()), "stop": pa.array([1] * 3, pa.int32()),
+        "lap": pa.array([2, 2, 1], pa.int32()), "time": ["14:01:00", "14:02:00", "15:20:00"], "duration": ["22.1"] * 3,
+        "milliseconds": ["22100"] * 3,
+    })
+    _deliver(str(tmp_path / "lap_times.parquet"), laps, "lap_times", files, files)
+    _deliver(str(tmp_path / "pit_stops.parquet"), stops, "pit_stops", files, files)
+    return str(tmp_path)
+
+
+def test_leaderboard_of_tables_stored_as_folders(spark, folders):
+    assert sorted(map(tuple, jobs.live_race_leaderboard(spark, folders).collect())) == [
+        (7, 2, 3, 1, 3), (7, 3, 3, 2, 3), (8, 2, 2, 1, 2), (8, 3, 1, 2, 1)
+    ]
+    assert jobs.stream_lap_times_ingest(spark, folders).count() == 9
+
+
 def _lateness_by_hand(rows, limit, cars):
     """The lateness rule applied row by row in arrival order (a brute-force reference)."""
     state = {}
