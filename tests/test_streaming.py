@@ -105,6 +105,10 @@ def test_leaderboard_of_tables_stored_as_folders(spark, folders):
     assert jobs.stream_lap_times_ingest(spark, folders).count() == 9
 
 
+def test_fastest_laps_of_tables_stored_as_folders(spark, folders):
+    assert sorted(map(tuple, jobs.stream_fastest_lap_per_race(spark, folders).collect())) == [(7, 90_000, 6), (8, 90_006, 3)]
+
+
 def _lateness_by_hand(rows, limit, cars):
     """The lateness rule applied row by row in arrival order (a brute-force reference)."""
     state = {}
