@@ -109,6 +109,11 @@ def test_fastest_laps_of_tables_stored_as_folders(spark, folders):
     assert sorted(map(tuple, jobs.stream_fastest_lap_per_race(spark, folders).collect())) == [(7, 90_000, 6), (8, 90_006, 3)]
 
 
+def test_lateness_limit_on_tables_stored_as_folders(spark, folders):
+    races = jobs.stream_laps_with_lateness_limit(spark, folders).collect()
+    assert sorted((r["race_id"], r["accepted_rows"], r["dropped_rows"]) for r in races) == [(7, 6, 0), (8, 3, 0)]
+
+
 def _lateness_by_hand(rows, limit, cars):
     """The lateness rule applied row by row in arrival order (a brute-force reference)."""
     state = {}
