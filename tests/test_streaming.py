@@ -114,6 +114,10 @@ def test_lateness_limit_on_tables_stored_as_folders(spark, folders):
     assert sorted((r["race_id"], r["accepted_rows"], r["dropped_rows"]) for r in races) == [(7, 6, 0), (8, 3, 0)]
 
 
+def test_pit_windows_of_tables_stored_as_folders(spark, folders):
+    assert sorted(map(tuple, jobs.stream_pit_stops_by_window(spark, folders).collect())) == [(7, "14:00:00", 2, 2), (8, "15:15:00", 1, 1)]
+
+
 def _lateness_by_hand(rows, limit, cars):
     """The lateness rule applied row by row in arrival order (a brute-force reference)."""
     state = {}
