@@ -48,3 +48,8 @@ def test_a_feed_without_unknown_laps_is_unchanged(spark, data_root):
     for laps in (tables[0].where("driver_id != 1"), tables[0].where("false")):
         found = attribute_unassigned_laps(laps, *tables[1:])
         assert found.count() == laps.count() and found.where("driver_id != feed_driver_id").isEmpty()
+
+
+def test_laps_are_read_a_few_times_not_once_per_step(spark, data_root):
+    plan = jobs.attribute_unassigned_laps(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() <= 10
