@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from pitlane import jobs
 from pitlane.functions import lap_time_ms
 from pitlane.plans import ingest, presentation, refresh
-from pitlane.sources.stored import live_layers, read_stored, replace_keys, replace_table
+from pitlane.sources.readers import conform_to_schema
+from pitlane.sources.schemas import RAW_SCHEMAS
+from pitlane.sources.stored import live_layers, read_stored, replace_keys, replace_table, same_rows
 from pitlane.streaming import jobs as stream_jobs
 
 
@@ -125,3 +127,16 @@ def test_merge_writes_only_the_races_it_touches(spark, data_root, tmp_path):
     assert merged.where("race_id = -5").count() == 1 and merged.count() == raw.select("resultId").distinct().count()
     written = spark.read.parquet(f"{root}/rows/layer={live_layers(spark, root)[-1]['layer']}")
     assert {r["race_id"] for r in written.select("race_id").distinct().collect()} == {-5, old_race}
+
+
+def test_merge_compares_and_writes_from_one_reading_of_the_table(spark, tmp_path, monkeypatch):
+    rows = [(n, n % 3, 5, 6, 1, "1", 1, 50) for n in range(9)]
+    raw = conform_to_schema(
+        spark.createDataFrame(rows, "resultId long, raceId long, driverId long, constructorId long, grid int, positionText string, positionOrder int, laps int"),
+        RAW_SCHEMAS["results"],
+    )
+    root, compared = str(tmp_path / "results"), []
+    replace_table(ingest.standardise("results", raw.where("resultId < 7")), root, "race_id")
+    monkeypatch.setattr(refresh, "same_rows", lambda *sides: compared.extend(sides[:2]) or same_rows(*sides))
+    assert refresh.merge_results_into(spark, root, raw).count() == 9
+    assert len(compared) == 2 and not [f for side in compared for f in side.inputFiles() if root in f]
