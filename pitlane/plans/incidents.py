@@ -20,26 +20,28 @@ SLOWED = 1.25  # times the usual pace
 def close_battles(lap_times: DataFrame, within_ms: int = CLOSE_MS, least_laps: int = BATTLE_LAPS) -> DataFrame:
     """Runs of laps at whose ends the same two cars were at most ``within_ms`` apart.
 
-    Cars meet only those in their own or a neighbouring stretch of ``within_ms`` of race
-    time, so a lap costs the cars that run close together, not every pair of the field.
+    Each car meets only those that finish the lap within that time after it, so a lap costs the
+    cars that run close together, not every pair of the field.
     """
+    here = Window.partitionBy("race_id", "lap").orderBy("cumulative_ms").rangeBetween(0, within_ms)
     cars = cumulative_times(lap_times).where(F.col("cumulative_ms").isNotNull()).select(
-        "race_id", "lap", "driver_id", "cumulative_ms", F.floor(F.col("cumulative_ms") / within_ms).alias("stretch")
+        "race_id", "lap", "driver_id", "cumulative_ms", F.collect_list(F.struct("driver_id", "cumulative_ms")).over(here).alias("behind")
     )
-    others = cars.select(
-        "race_id",
-        "lap",
-        F.col("driver_id").alias("driver_b"),
-        F.col("cumulative_ms").alias("b_ms"),
-        F.explode(F.array(*[F.col("stretch") + n for n in (-1, 0, 1)])).alias("stretch"),
-    )
-    apart = F.col("cumulative_ms") - F.col("b_ms")
+    apart = F.col("other.cumulative_ms") - F.col("cumulative_ms")
+    leads = F.col("driver_id") < F.col("other.driver_id")
     pair = ["race_id", "driver_a", "driver_b"]
+    # Cars with equal times find each other; one of the two finds is kept.
     close = (
-        cars.withColumnRenamed("driver_id", "driver_a")
-        .join(others, ["race_id", "lap", "stretch"])
-        .where((F.col("driver_a") < F.col("driver_b")) & (F.abs(apart) <= within_ms))
-        .select(*pair, "lap", F.abs(apart).alias("apart_ms"), F.when(apart != 0, apart < 0).alias("a_leads"))
+        cars.withColumn("other", F.explode("behind"))
+        .where((F.col("driver_id") != F.col("other.driver_id")) & ((apart > 0) | leads))
+        .select(
+            "race_id",
+            F.least("driver_id", "other.driver_id").alias("driver_a"),
+            F.greatest("driver_id", "other.driver_id").alias("driver_b"),
+            "lap",
+            apart.alias("apart_ms"),
+            F.when(apart > 0, leads).alias("a_leads"),
+        )
     )
     run = F.col("lap") - F.row_number().over(Window.partitionBy(*pair).orderBy("lap"))
     earlier = Window.partitionBy(*pair, "run").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)

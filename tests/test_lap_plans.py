@@ -11,3 +11,7 @@ def _shuffles(df) -> int:
 
 def test_gaps_move_the_laps_twice_at_most(spark, data_root):
     assert _shuffles(jobs.gap_to_leader_per_lap(spark, os.path.join(data_root, "sf0.001"))) <= 2
+
+
+def test_battles_move_the_laps_twice_at_most(spark, data_root):
+    assert _shuffles(jobs.close_battles(spark, os.path.join(data_root, "sf0.001"))) <= 2
