@@ -15,3 +15,8 @@ def test_gaps_move_the_laps_twice_at_most(spark, data_root):
 
 def test_battles_move_the_laps_twice_at_most(spark, data_root):
     assert _shuffles(jobs.close_battles(spark, os.path.join(data_root, "sf0.001"))) <= 2
+
+
+def test_stints_count_laps_without_a_table_of_all_laps(spark, data_root):
+    plan = jobs.stint_summary(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "distinct lap" not in plan
