@@ -101,21 +101,27 @@ def undercut_outcomes(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
     stops later, and the attacker not again until a lap after that. The attempt worked if
     the attacker is then ahead; that is NULL if the feed does not tell one of the places.
     Cars filed under the placeholder driver have no known place.
+
+    Places are looked up by the lap of the feed, so its laps are dealt out once for all
+    lookups of a car and once more to find the car ahead.
     """
     stops = pit_stops.select("race_id", "driver_id", "lap").distinct()
-    places = lap_positions(lap_times.where(F.col("driver_id") != PLACEHOLDER_DRIVER)).where(F.col("position").isNotNull())
+    laps = lap_times.where((F.col("driver_id") != PLACEHOLDER_DRIVER) & F.col("race_id").isNotNull() & F.col("lap").isNotNull())
+    places = lap_positions(laps).where(F.col("position").isNotNull())
 
-    def place(who: str, lap, shift: int = 0) -> DataFrame:
-        """Places by lap; ``shift`` 1 looks the car directly ahead up by the place behind it."""
-        return places.select("race_id", F.col("driver_id").alias(f"{who}_id"), lap, (F.col("position") + shift).alias(f"{who}_place"))
+    def with_place(cars: DataFrame, who: str, lap, how: str) -> DataFrame:
+        """``cars`` with the place that car ``who`` had at ``lap``."""
+        asked = cars.withColumns({"driver_id": F.col(f"{who}_id"), "lap": lap})
+        return asked.join(places, ["race_id", "driver_id", "lap"], how).withColumnRenamed("position", f"{who}_place").drop("driver_id", "lap")
 
     next_stop = F.lead("lap").over(Window.partitionBy("race_id", "driver_id").orderBy("lap"))
     attackers = stops.select("race_id", F.col("driver_id").alias("attacker_id"), F.col("lap").alias("attacker_lap"), next_stop.alias("again"))
-    behind = attackers.join(place("attacker", (F.col("lap") + 1).alias("attacker_lap")), ["race_id", "attacker_id", "attacker_lap"])
-    ahead = place("defender", (F.col("lap") + 1).alias("attacker_lap"), 1).withColumnRenamed("defender_place", "attacker_place")
+    behind = with_place(attackers, "attacker", F.col("attacker_lap") - 1, "inner")
+    ahead = places.withColumnRenamed("driver_id", "defender_id")
     answers = stops.select("race_id", F.col("driver_id").alias("defender_id"), F.col("lap").alias("defender_lap"))
     attempts = (
-        behind.join(ahead, ["race_id", "attacker_lap", "attacker_place"])
+        behind.withColumns({"lap": F.col("attacker_lap") - 1, "position": F.col("attacker_place") - 1})
+        .join(ahead, ["race_id", "lap", "position"])
         .join(answers, ["race_id", "defender_id"])
         .where("defender_lap >= attacker_lap")
         .groupBy("race_id", "attacker_id", "defender_id", "attacker_lap", "again")
@@ -123,8 +129,7 @@ def undercut_outcomes(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
         .where("defender_lap > attacker_lap and (again is null or again > defender_lap + 1)")
     )
     for who in ("attacker", "defender"):
-        after = place(who, (F.col("lap") - 1).alias("defender_lap"))
-        attempts = attempts.join(after, ["race_id", f"{who}_id", "defender_lap"], "left")
+        attempts = with_place(attempts, who, F.col("defender_lap") + 1, "left")
     return attempts.select(
         "race_id", "attacker_id", "defender_id", "attacker_lap", "defender_lap", (F.col("attacker_place") < F.col("defender_place")).alias("succeeded")
     )

@@ -20,3 +20,10 @@ def test_battles_move_the_laps_twice_at_most(spark, data_root):
 def test_stints_count_laps_without_a_table_of_all_laps(spark, data_root):
     plan = jobs.stint_summary(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "distinct lap" not in plan
+
+
+def test_undercuts_find_the_places_once(spark, data_root):
+    df = jobs.undercut_outcomes(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("partial_max(position") == 1
