@@ -192,32 +192,36 @@ def _middle(values: Column) -> Column:
 def lap_pace(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per timed car lap of the given races: the rolling median of the car's previous five
     laps, the car's mean of all earlier laps, and the field's pace ratio on the previous
-    lap. Laps are restricted to the races first, so windows run only over those races."""
-    laps = (
+    lap. Laps are restricted to the races first, so windows run only over those races.
+
+    Once repeats have collapsed, laps are dealt out by race, and all windows run where they are.
+    """
+    rows = (
         distinct_laps(lap_times.join(races.select("race_id"), "race_id", "left_semi"))
         .where(F.col("milliseconds").isNotNull())
-        .groupBy("race_id", "driver_id", "lap")
-        .agg(F.avg("milliseconds").alias("ms"))
+        .select("race_id", "driver_id", "lap", "milliseconds")
+        .repartition("race_id")
     )
+    # Rows that disagree on a lap become one; sorted by lap here, they need no sort again below.
+    lap = Window.partitionBy("race_id", "driver_id", "lap").orderBy("milliseconds")
+    mean = F.avg("milliseconds").over(lap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    laps = rows.withColumns({"ms": mean, "_row": F.row_number().over(lap)}).where("_row = 1")
     car = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     laps = laps.select(
         "race_id",
         "driver_id",
         "lap",
         "ms",
-        _middle(F.array_sort(F.collect_list("ms").over(car.rangeBetween(-BASELINE_LAPS, -1)))).alias("baseline"),
+        F.sort_array(F.collect_list("ms").over(car.rangeBetween(-BASELINE_LAPS, -1))).alias("_recent"),
         F.avg("ms").over(car.rangeBetween(Window.unboundedPreceding, -1)).alias("earlier_mean"),
     )
+    laps = laps.withColumn("baseline", _middle(F.col("_recent"))).drop("_recent")
     # How far each car's lap ran from its own recent median, summarised per race and lap.
-    field = (
-        laps.groupBy("race_id", "lap")
-        .agg(
-            F.median(F.col("ms") / F.col("baseline")).alias("field_ratio"),
-            F.median("ms").alias("field_ms"),
-        )
-        .select("race_id", (F.col("lap") + 1).alias("lap"), "field_ratio", "field_ms")
-    )
-    return laps.join(field, ["race_id", "lap"], "left").join(races.select("race_id", "race_year"), "race_id")
+    field = Window.partitionBy("race_id", "lap")
+    laps = laps.withColumns({"_ratio": F.median(F.col("ms") / F.col("baseline")).over(field), "_field": F.median("ms").over(field)})
+    lap_before = Window.partitionBy("race_id").orderBy("lap").rangeBetween(-1, -1)
+    laps = laps.withColumns({"field_ratio": F.first("_ratio").over(lap_before), "field_ms": F.first("_field").over(lap_before)})
+    return laps.drop("_ratio", "_field").join(races.select("race_id", "race_year"), "race_id")
 
 
 def _forecast(weight: float) -> Column:

@@ -27,3 +27,7 @@ def test_undercuts_find_the_places_once(spark, data_root):
     df.collect()
     ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert ran.count("partial_max(position") == 1
+
+
+def test_forecasts_move_the_laps_twice_at_most(spark, data_root):
+    assert _shuffles(jobs.lap_time_forecast(spark, os.path.join(data_root, "sf0.001"))) <= 2
