@@ -3,6 +3,9 @@
 import os
 
 from pitlane import jobs
+from pitlane.plans import laps
+
+LAPS = "race_id long, driver_id long, lap int, position int, time string, milliseconds int"
 
 
 def _shuffles(df) -> int:
@@ -31,3 +34,19 @@ def test_undercuts_find_the_places_once(spark, data_root):
 
 def test_forecasts_move_the_laps_twice_at_most(spark, data_root):
     assert _shuffles(jobs.lap_time_forecast(spark, os.path.join(data_root, "sf0.001"))) <= 2
+
+
+def test_outliers_move_the_laps_twice_at_most(spark, data_root):
+    assert _shuffles(jobs.lap_time_outliers(spark, os.path.join(data_root, "sf0.001"))) <= 2
+
+
+def test_outliers_of_odd_laps(spark):
+    times = [100, 101, 102, 103, 104, 900, None]
+    cars = [(1, 7), (None, 7), (1, None), (1, laps.PLACEHOLDER_DRIVER)]
+    rows = [(race, driver, lap, 1, "t", ms) for race, driver in cars for lap, ms in enumerate(times)]
+    rows += [(1, 8, lap, 1, "t", ms) for lap, ms in enumerate([100, 100, 100, 900])]  # MAD 0
+    rows += [(1, 7, 5, 1, "t", 900)] * 5  # copies count once
+    found = laps.lap_time_outliers(spark.createDataFrame(rows, LAPS)).collect()
+    assert [tuple(r)[:5] for r in found] == [(1, 7, 5, 900, 102.5)]
+    assert abs(found[0]["robust_z"] - 797.5 / (1.4826 * 1.5)) < 1e-9
+    assert laps.lap_time_outliers(spark.createDataFrame([], LAPS)).isEmpty()
