@@ -8,6 +8,8 @@ aggregation, over one row per competitor and season.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,13 +100,19 @@ def top_ranked(df: DataFrame, rank_col: str, k: int) -> DataFrame:
     return df.where(F.col(rank_col) <= k)
 
 
-def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequence[int], bucket: int = 1024) -> DataFrame:
+def exact_percentiles(
+    counts: DataFrame, key: str, value: str, percents: Sequence[int], bucket: int = 1024, few_keys: bool = False
+) -> DataFrame:
     """Exact percentiles of whole numbers per key, without sorting any key's rows.
 
-    ``counts`` has ``key``, ``value`` and ``n``, the rows with that value. Percentile p is the
-    value at rank ceil(p * rows / 100). A coarse histogram tells which bucket of values holds
-    each rank, and only those buckets are looked at value by value. Returns the key, ``rows``
-    and one column ``p<percent>`` for each percentile.
+    ``counts`` has ``key``, ``value`` and ``n``, a number of rows with that value; a value may
+    come in several rows. Percentile p is the value at rank ceil(p * rows / 100). A coarse
+    histogram tells which buckets of values hold the ranks, and only those buckets are looked
+    at value by value. Returns the key, ``rows`` and one column ``p<percent>`` for each
+    percentile.
+
+    Set ``few_keys`` when the keys stay few however many rows there are, as circuits do. Every
+    task then knows the buckets of all keys, and moves only the counts of values in them.
     """
     binned = counts.withColumn("_bucket", F.floor(F.col(value) / bucket))
     running = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,12 +121,15 @@ def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequenc
         .agg(F.sum("n").alias("_held"))
         .withColumns({"_before": F.coalesce(F.sum("_held").over(running), F.lit(0)), "rows": F.sum("_held").over(Window.partitionBy(key))})
     )
-    wanted = (
-        histogram.withColumn("_percent", F.explode(F.array(*[F.lit(p) for p in percents])))
-        .withColumn("_rank", F.expr("(_percent * rows + 99) div 100") - F.col("_before"))
-        .where("_rank > 0 and _rank <= _held")
-    )
-    so_far = Window.partitionBy(key, "_percent").orderBy(value)
-    found = binned.join(wanted.select(key, "_bucket", "_percent", "_rank", "rows"), [key, "_bucket"]).withColumn("_upto", F.sum("n").over(so_far))
-    at = found.where(F.col("_upto") >= F.col("_rank"))
-    return at.groupBy(key, "rows").agg(*[F.min(F.when(F.col("_percent") == p, F.col(value))).alias(f"p{p}") for p in percents])
+    ranks = {p: F.expr(f"({p} * rows + 99) div 100") for p in percents}
+    holds_rank = reduce(or_, [rank.between(F.col("_before") + 1, F.col("_before") + F.col("_held")) for rank in ranks.values()])
+    wanted = histogram.where(holds_rank).select(key, "_bucket", "_before", "rows")
+    if few_keys:
+        found = binned.join(F.broadcast(wanted), [key, "_bucket"]).groupBy(*wanted.columns, value).agg(F.sum("n").alias("n"))
+    else:
+        # A key has at most one bucket for each percentile, so a hash table of them is small
+        # beside the rows, which then need no sorting for the join.
+        found = binned.join(wanted.hint("shuffle_hash"), [key, "_bucket"])
+    so_far = Window.partitionBy(key, "_bucket").orderBy(value)
+    upto = found.withColumn("_upto", F.col("_before") + F.sum("n").over(so_far))
+    return upto.groupBy(key, "rows").agg(*[F.min(F.when(F.col("_upto") >= rank, F.col(value))).alias(f"p{p}") for p, rank in ranks.items()])

@@ -176,16 +176,15 @@ def approx_lap_time_quantiles_per_circuit(
 
 def lap_time_percentiles_exact_per_race(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Exact 10th, 50th and 90th percentile lap times of every race, with those of its circuit."""
-    timed = lap_times.where(F.col("milliseconds").isNotNull()).groupBy("race_id", "milliseconds").agg(F.count("*").alias("n"))
-    per_race = timed.join(races.select("race_id", "circuit_id"), "race_id")
-    per_circuit = per_race.groupBy("circuit_id", "milliseconds").agg(F.sum("n").alias("n"))
+    timed = lap_times.where(F.col("milliseconds").isNotNull()).select("race_id", "milliseconds", F.lit(1).alias("n"))
+    laps = timed.join(races.select("race_id", "circuit_id"), "race_id")
 
-    def percentiles(counts: DataFrame, key: str, prefix: str) -> DataFrame:
-        found = exact_percentiles(counts, key, "milliseconds", (10, 50, 90))
+    def percentiles(key: str, prefix: str, few_keys: bool) -> DataFrame:
+        found = exact_percentiles(laps, key, "milliseconds", (10, 50, 90), few_keys=few_keys)
         return found.select(key, F.col("rows").alias(f"{prefix}n"), *[F.col(p).alias(f"{prefix}{p}_ms") for p in ("p10", "p50", "p90")])
 
-    of_races = percentiles(per_race, "race_id", "").join(races.select("race_id", "circuit_id"), "race_id")
-    out = of_races.join(percentiles(per_circuit, "circuit_id", "circuit_"), "circuit_id")
+    of_races = percentiles("race_id", "", few_keys=False).join(races.select("race_id", "circuit_id"), "race_id")
+    out = of_races.join(percentiles("circuit_id", "circuit_", few_keys=True), "circuit_id")
     names = ("n", "p10_ms", "p50_ms", "p90_ms")
     return out.select("race_id", "circuit_id", *names, *[f"circuit_{n}" for n in names])
 

@@ -11,7 +11,7 @@ from pitlane import jobs
 from pitlane.functions import clock_seconds, concat_with_space, digits_to_long, lap_time_ms, race_timestamp, seconds_to_clock
 from pitlane.operators.expand import expand_counts
 from pitlane.operators.joins import join_inner_equi, join_snowflake_lookup, join_star
-from pitlane.operators.ranking import standings
+from pitlane.operators.ranking import exact_percentiles, standings
 from pitlane.operators.shaping import distinct_rows, select_qualified_star, sort_desc
 
 
@@ -67,6 +67,17 @@ def test_standings_ties_and_null_totals(spark):
     }
 
 
+@pytest.mark.parametrize("few_keys", [False, True])
+def test_exact_percentiles_of_repeated_and_spread_values(spark, few_keys):
+    values = {1: [5], 2: [-3000, 7, 7, 7, 2000, 2001, 90_000], 3: [*range(0, 30_000, 10)] * 2, 4: [8] * 500 + [9] * 500}
+    rows = [(key, v, 1) for key, found in values.items() for v in found] + [(5, 40, 3), (5, 41, 7), (None, 1, 1)]
+    values[5] = [40] * 3 + [41] * 7
+    found = exact_percentiles(spark.createDataFrame(rows, "k long, v int, n long"), "k", "v", (10, 50, 90), few_keys=few_keys)
+    rank = lambda sorted_values, p: sorted_values[(p * len(sorted_values) + 99) // 100 - 1]
+    expected = [(k, len(v), *[rank(sorted(v), p) for p in (10, 50, 90)]) for k, v in values.items()]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_joins_drop_unmatched_and_reject_clashes(spark):
     fact = spark.createDataFrame([(1, 10, 5.0), (2, 99, 1.0), (3, None, 2.0)], "id long, dim_id long, v double")
     dim = spark.createDataFrame([(10, "x", 7)], "dim_id long, label string, sub_id long")

@@ -1,9 +1,10 @@
 """Laps are dealt out by race once; what is computed within races then stays where it is."""
 
 import os
+import re
 
 from pitlane import jobs
-from pitlane.plans import laps
+from pitlane.plans import circuits, laps
 
 LAPS = "race_id long, driver_id long, lap int, position int, time string, milliseconds int"
 
@@ -50,3 +51,18 @@ def test_outliers_of_odd_laps(spark):
     assert [tuple(r)[:5] for r in found] == [(1, 7, 5, 900, 102.5)]
     assert abs(found[0]["robust_z"] - 797.5 / (1.4826 * 1.5)) < 1e-9
     assert laps.lap_time_outliers(spark.createDataFrame([], LAPS)).isEmpty()
+
+
+def test_percentiles_hold_no_count_for_every_time_of_a_race(spark, data_root):
+    df = jobs.lap_time_percentiles_exact_per_race(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"HashAggregate\(keys=\[race_id#\d+L, milliseconds#\d+\]", plan)
+
+
+def test_percentiles_of_odd_laps(spark):
+    races = spark.createDataFrame([(1, 10), (2, 10), (3, None), (4, 11)], "race_id long, circuit_id long")
+    times = [(1, 100), (1, 100), (1, 300), (2, 5000), (2, None), (3, 7), (4, None), (9, 8), (None, 9)]  # race 9 is not on file
+    rows = [(race, 1, 1, 1, "t", ms) for race, ms in times]
+    found = circuits.lap_time_percentiles_exact_per_race(spark.createDataFrame(rows, LAPS), races)
+    assert sorted(map(tuple, found.collect())) == [(1, 10, 3, 100, 100, 300, 4, 100, 100, 5000), (2, 10, 1, 5000, 5000, 5000, 4, 100, 100, 5000)]
+    assert circuits.lap_time_percentiles_exact_per_race(spark.createDataFrame([], LAPS), races).isEmpty()
