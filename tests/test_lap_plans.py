@@ -66,3 +66,21 @@ def test_percentiles_of_odd_laps(spark):
     found = circuits.lap_time_percentiles_exact_per_race(spark.createDataFrame(rows, LAPS), races)
     assert sorted(map(tuple, found.collect())) == [(1, 10, 3, 100, 100, 300, 4, 100, 100, 5000), (2, 10, 1, 5000, 5000, 5000, 4, 100, 100, 5000)]
     assert circuits.lap_time_percentiles_exact_per_race(spark.createDataFrame([], LAPS), races).isEmpty()
+
+
+def test_statistics_move_lap_times_and_no_partial_results(spark, data_root):
+    df = jobs.lap_time_stats_per_entry(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_stddev") < plan.index("Exchange hashpartitioning(race_id#")
+    assert _shuffles(df) == 2  # the first collapses copies
+
+
+def test_statistics_of_odd_laps(spark):
+    rows = [(1, 7, lap, 1, "t", ms) for lap, ms in enumerate([100, 104, 102, None])] * 3  # copies count once
+    rows += [(1, 7, 9, 1, "t", 106), (1, laps.PLACEHOLDER_DRIVER, 1, 1, "t", 5), (2, 7, 1, 1, "t", None)]
+    rows += [(None, 7, 1, 1, "t", 50), (1, None, 1, 1, "t", 60), (1, None, 2, 1, "t", 60)]
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in laps.lap_time_stats_per_entry(spark.createDataFrame(rows, LAPS)).collect()}
+    spread = found[1, 7][-1]
+    assert abs(spread - (20 / 3) ** 0.5) < 1e-9
+    assert found == {(1, 7): (4, 100, 103.0, 103.0, spread), (None, 7): (1, 50, 50.0, 50.0, None), (1, None): (2, 60, 60.0, 60.0, 0.0)}
+    assert laps.lap_time_stats_per_entry(spark.createDataFrame([], LAPS)).isEmpty()
